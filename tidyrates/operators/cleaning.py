@@ -65,6 +65,11 @@ def _bounded(kept: DataFrame, min_share: Decimal) -> DataFrame:
     return kept
 
 
+def bounded(kept: DataFrame, min_share: Decimal) -> DataFrame:
+    """A kept-set from :func:`kept_groups`, broadcast when its size bound is small."""
+    return _bounded(kept, min_share)
+
+
 def drop_rare_labels(df: DataFrame, min_share: Decimal = Decimal("0.01"), col: str = "currency") -> DataFrame:
     """Remove rows whose label holds less than ``min_share`` of all rows of ``df``."""
     kept = kept_groups(df, F.col(col), col, min_share)
@@ -90,19 +95,28 @@ def first_per_key(df: DataFrame, key=QUOTE_KEY, order_by: str = "quote_id") -> D
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def duplicates_with_kept(df: DataFrame, key=QUOTE_KEY, order_by: str = "quote_id") -> DataFrame:
-    """Rows that are not the first of their key, with the first row's id and rates.
+def with_first_of_key(df: DataFrame, key=QUOTE_KEY, order_by: str = "quote_id") -> DataFrame:
+    """Add ``kept_quote_id``: the lowest ``order_by`` of the row's key.
 
-    The first row of each key is found with a partial top-1 (see
-    :func:`first_per_key`); only keys that occur more than once are joined back.
+    The per-key minimum is a hash aggregate with partial aggregation, so a key
+    repeated very many times is collapsed before the shuffle; joining it back
+    moves each row once, and adaptive execution splits a skewed key's
+    partition on the row side.
     """
     key = list(key)
-    firsts = first_per_key(df, key, order_by).select(
-        *key,
-        F.col(order_by).alias("kept_quote_id"),
-        *[F.col(c).alias(f"kept_{c}") for c in ("buying_rate", "central_rate", "selling_rate")],
+    firsts = df.groupBy(*key).agg(F.min(order_by).alias("kept_quote_id"))
+    return df.join(firsts, on=key, how="inner")
+
+
+def duplicates_with_kept(df: DataFrame, key=QUOTE_KEY, order_by: str = "quote_id") -> DataFrame:
+    """Rows that are not the first of their key, with the first row's id and rates."""
+    key = list(key)
+    keyed = with_first_of_key(df, key, order_by)
+    firsts = keyed.filter(F.col(order_by) == F.col("kept_quote_id")).select(
+        *key, *[F.col(c).alias(f"kept_{c}") for c in ("buying_rate", "central_rate", "selling_rate")]
     )
-    return df.join(firsts, on=key, how="inner").filter(F.col(order_by) != F.col("kept_quote_id"))
+    dups = keyed.filter(F.col(order_by) != F.col("kept_quote_id"))
+    return dups.join(firsts, on=key, how="inner")
 
 
 def inconsistent_calendar(date_col: str = "rate_date", year_col: str = "rate_year", month_col: str = "rate_month") -> Column:

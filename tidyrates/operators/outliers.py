@@ -80,7 +80,8 @@ def attach_fences(
     per_series = fences.groupBy(*series).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(year), fence_struct))).alias("_fences")
     )
-    joined = df.join(per_series, on=list(series), how="inner")
+    # Both sides are partitioned by series: a merge join needs no further shuffle.
+    joined = df.join(per_series.hint("merge"), on=list(series), how="inner")
     picked = F.element_at(F.col("_fences"), F.col(year))
     return joined.withColumns(
         {f"{c}_{b}": picked.getField(f"{c}_{b}") for c in cols for b in ("lo", "hi")}

@@ -131,14 +131,14 @@ def run_cleaning(spark: SparkSession, data_dir: str, config: CleaningConfig = DE
     st = _stages(spark, data_dir, config)
     folder = run_dir(spark, "clean_rates", out_dir)
     write_table(st.quarantined, f"{folder}/quarantine")
+    st.pin("keyed", materialize(spark, st.keyed, f"{folder}/keyed"))
     passed = materialize(spark, st.outlier_pass, f"{folder}/outlier_pass")
     cleaned = passed.select(*QUOTE_COLUMNS)
     write_table(cleaned, f"{folder}/cleaned", partition_by="rate_year")
-    rejects = reject_rows(st)
-    write_table(rejects, f"{folder}/rejects")
+    write_table(reject_rows(st), f"{folder}/rejects")
     audit = audit_rows(st, passed, spark.read.parquet(f"{folder}/rejects"))
     write_table(audit.coalesce(1), f"{folder}/audit")
-    return {k: f"{folder}/{k}" for k in ("quarantine", "cleaned", "rejects", "audit", "outlier_pass")}
+    return {k: f"{folder}/{k}" for k in ("quarantine", "cleaned", "rejects", "audit", "outlier_pass", "keyed")}
 
 
 def clean_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
@@ -167,15 +167,9 @@ def reject_rows(st: QuoteStages) -> DataFrame:
         "currency",
         F.when(weekday_dropped, F.lit("sunday")).otherwise(F.lit("future")).alias("reason"),
     )
-    rare = st.standardized.join(st.labelled.select("quote_id"), "quote_id", "left_anti").select(
-        *base, "currency", F.lit("rare_label").alias("reason")
-    )
-    dups = cleaning.duplicates_with_kept(st.labelled).select(
-        *base, "currency", F.lit("duplicate").alias("reason"), "kept_quote_id"
-    )
-    sparse = st.repaired.join(st.prepared.select("quote_id"), "quote_id", "left_anti").select(
-        *base, "currency", F.lit("sparse_year").alias("reason")
-    )
+    rare = st.rare.select(*base, "currency", F.lit("rare_label").alias("reason"))
+    dups = st.duplicates.select(*base, "currency", F.lit("duplicate").alias("reason"), "kept_quote_id")
+    sparse = st.sparse.select(*base, "currency", F.lit("sparse_year").alias("reason"))
     no_kept = F.lit(None).cast("bigint").alias("kept_quote_id")
     parts = [null_field.select("*", no_kept), bad_dates.select("*", no_kept), rare.select("*", no_kept), dups,
              sparse.select("*", no_kept)]
@@ -340,12 +334,9 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str, config: Cleanin
     kept = cleaning.rare_label_flags(st.standardized, config.min_label_share).select(
         "currency", (~F.col("kept")).alias("rare")
     )
-    dups = cleaning.duplicates_with_kept(st.labelled).groupBy(*series).agg(F.count(F.lit(1)).alias("duplicate_rows"))
+    dups = st.duplicates.groupBy(*series).agg(F.count(F.lit(1)).alias("duplicate_rows"))
     cal = st.unique.groupBy(*series).agg(F.count_if(cleaning.inconsistent_calendar()).alias("calendar_repairs"))
-    sparse = (
-        st.repaired.join(st.prepared.select("quote_id"), "quote_id", "left_anti")
-        .groupBy(*series).agg(F.count(F.lit(1)).alias("sparse_year_rows"))
-    )
+    sparse = st.sparse.groupBy(*series).agg(F.count(F.lit(1)).alias("sparse_year_rows"))
     passed = st.outlier_pass.groupBy(*series).agg(
         F.count_if(F.col("is_outlier")).alias("outliers_repaired"), F.count(F.lit(1)).alias("cleaned_rows")
     )

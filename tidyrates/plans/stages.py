@@ -58,22 +58,57 @@ class QuoteStages:
         """Dated rows with standard labels and the raw label kept as ``raw_currency``."""
         return cleaning.standardize_labels(self.dated, raw_col="raw_currency")
 
+    @cached_property
+    def kept_labels(self) -> DataFrame:
+        """Standard labels holding at least the minimum share of dated rows (a bounded set)."""
+        kept = cleaning.kept_groups(self.standardized, F.col("currency"), "currency", self.config.min_label_share)
+        return cleaning.bounded(kept, self.config.min_label_share)
+
     @cached_property
     def labelled(self) -> DataFrame:
-        kept = cleaning.drop_rare_labels(self.standardized, self.config.min_label_share)
-        return kept.select(*QUOTE_COLUMNS)
+        return self.standardized.join(self.kept_labels, "currency", "left_semi").select(*QUOTE_COLUMNS)
+
+    @cached_property
+    def rare(self) -> DataFrame:
+        """Dated rows dropped for a rare label, with their standard label."""
+        return self.standardized.join(self.kept_labels, "currency", "left_anti").select(*QUOTE_COLUMNS)
+
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """Labelled rows with ``kept_quote_id``, the lowest quote_id of their key."""
+        return cleaning.with_first_of_key(self.labelled).select(*QUOTE_COLUMNS, "kept_quote_id")
 
     @cached_property
     def unique(self) -> DataFrame:
-        return cleaning.first_per_key(self.labelled)
+        return self.keyed.filter(F.col("quote_id") == F.col("kept_quote_id")).select(*QUOTE_COLUMNS)
+
+    @cached_property
+    def duplicates(self) -> DataFrame:
+        """Labelled rows removed by deduplication, with the kept row's id."""
+        return self.keyed.filter(F.col("quote_id") != F.col("kept_quote_id"))
 
     @cached_property
     def repaired(self) -> DataFrame:
         return cleaning.repair_calendar(self.unique)
 
+    @cached_property
+    def kept_years(self) -> DataFrame:
+        kept = cleaning.kept_groups(self.repaired, F.year("rate_date"), "_year", self.config.min_year_share)
+        return cleaning.bounded(kept, self.config.min_year_share)
+
     @cached_property
     def prepared(self) -> DataFrame:
-        return cleaning.drop_sparse_years(self.repaired, self.config.min_year_share)
+        return self.repaired.join(self.kept_years, F.year("rate_date") == F.col("_year"), "left_semi")
+
+    @cached_property
+    def sparse(self) -> DataFrame:
+        """Repaired rows dropped because their year is sparse."""
+        return self.repaired.join(self.kept_years, F.year("rate_date") == F.col("_year"), "left_anti")
+
+    def pin(self, name: str, df: DataFrame) -> "QuoteStages":
+        """Use ``df`` (for instance a written and re-read table) as stage ``name``."""
+        self.__dict__[name] = df
+        return self
 
     @cached_property
     def prepared_by_series(self) -> DataFrame:
