@@ -50,10 +50,18 @@ def kept_groups(df: DataFrame, key: Column, name: str, min_share: Decimal) -> Da
     which bounds the size of the result whatever the input size.
     """
     counts = df.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
+    return kept_from_counts(counts, name, "_n", min_share)
+
+
+def kept_from_counts(counts: DataFrame, name: str, n: str, min_share: Decimal) -> DataFrame:
+    """Groups of a per-group count table holding at least ``min_share`` of the total.
+
+    The total is a one-row aggregate of the count table, cross-joined (broadcast).
+    """
+    total = counts.agg(F.sum(n).alias("_total"))
     return (
         counts.crossJoin(F.broadcast(total))  # one row
-        .filter(share_at_least(F.col("_n"), F.col("_total"), min_share))
+        .filter(share_at_least(F.col(n), F.col("_total"), min_share))
         .select(name)
     )
 
@@ -95,16 +103,23 @@ def first_per_key(df: DataFrame, key=QUOTE_KEY, order_by: str = "quote_id") -> D
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def with_first_of_key(df: DataFrame, key=QUOTE_KEY, order_by: str = "quote_id") -> DataFrame:
-    """Add ``kept_quote_id``: the lowest ``order_by`` of the row's key.
+def first_of_key(df: DataFrame, key=QUOTE_KEY, order_by: str = "quote_id") -> DataFrame:
+    """One row per key with ``kept_quote_id``, the lowest ``order_by`` of the key.
+
+    A hash aggregate with partial aggregation: a key repeated very many times
+    is collapsed before the shuffle.
+    """
+    return df.groupBy(*key).agg(F.min(order_by).alias("kept_quote_id"))
+
+
+def with_first_of_key(df: DataFrame, key=QUOTE_KEY, order_by: str = "quote_id", firsts: DataFrame | None = None) -> DataFrame:
+    """Add ``kept_quote_id`` to every row: the lowest ``order_by`` of the row's key.
 
-    The per-key minimum is a hash aggregate with partial aggregation, so a key
-    repeated very many times is collapsed before the shuffle; joining it back
-    moves each row once, and adaptive execution splits a skewed key's
-    partition on the row side.
+    Joining the per-key minimum back moves each row once; adaptive execution
+    splits a skewed key's partition on the row side.
     """
     key = list(key)
-    firsts = df.groupBy(*key).agg(F.min(order_by).alias("kept_quote_id"))
+    firsts = first_of_key(df, key, order_by) if firsts is None else firsts
     return df.join(firsts, on=key, how="inner")
 
 

@@ -73,10 +73,15 @@ class QuoteStages:
         """Dated rows dropped for a rare label, with their standard label."""
         return self.standardized.join(self.kept_labels, "currency", "left_anti").select(*QUOTE_COLUMNS)
 
+    @cached_property
+    def key_firsts(self) -> DataFrame:
+        """One row per (source, day, currency) key with the lowest quote_id."""
+        return cleaning.first_of_key(self.labelled)
+
     @cached_property
     def keyed(self) -> DataFrame:
         """Labelled rows with ``kept_quote_id``, the lowest quote_id of their key."""
-        return cleaning.with_first_of_key(self.labelled).select(*QUOTE_COLUMNS, "kept_quote_id")
+        return cleaning.with_first_of_key(self.labelled, firsts=self.key_firsts).select(*QUOTE_COLUMNS, "kept_quote_id")
 
     @cached_property
     def unique(self) -> DataFrame:
@@ -93,7 +98,13 @@ class QuoteStages:
 
     @cached_property
     def kept_years(self) -> DataFrame:
-        kept = cleaning.kept_groups(self.repaired, F.year("rate_date"), "_year", self.config.min_year_share)
+        """Calendar years holding at least the minimum share of the repaired rows.
+
+        Repaired rows are one per key and the key holds the date, so the year
+        counts come from the per-key aggregate that deduplication computes anyway.
+        """
+        counts = self.key_firsts.groupBy(F.year("rate_date").alias("_year")).agg(F.count(F.lit(1)).alias("_n"))
+        kept = cleaning.kept_from_counts(counts, "_year", "_n", self.config.min_year_share)
         return cleaning.bounded(kept, self.config.min_year_share)
 
     @cached_property
