@@ -117,8 +117,15 @@ class QuoteStages:
         return self.repaired.join(self.kept_years, F.year("rate_date") == F.col("_year"), "left_anti")
 
     def pin(self, name: str, df: DataFrame) -> "QuoteStages":
-        """Use ``df`` (for instance a written and re-read table) as stage ``name``."""
+        """Use ``df`` (for instance a written and re-read table) as stage ``name``.
+
+        Pinning ``keyed`` also derives the per-key minima from it, so later
+        stages read the pinned table instead of the extract.
+        """
         self.__dict__[name] = df
+        if name == "keyed":
+            firsts = df.filter(F.col("quote_id") == F.col("kept_quote_id"))
+            self.__dict__["key_firsts"] = firsts.select("source_id", "rate_date", "currency", "kept_quote_id")
         return self
 
     @cached_property
