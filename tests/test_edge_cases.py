@@ -203,3 +203,18 @@ def test_latest_verdict_error_wins_ties(spark):
     assert set(out) == {1, 3}
     assert out[1].verdict == "error" and out[1].disagreement and out[1].reviews == 2
     assert out[3].verdict == "valid" and out[3].reviewed_at == datetime(2024, 2, 1)
+
+
+def test_series_gaps_brute_force(spark):
+    from datetime import timedelta
+
+    days = [date(2024, 7, 1), date(2024, 7, 2), date(2024, 7, 5), date(2024, 7, 6), date(2024, 7, 15), date(2024, 7, 16)]
+    rows = [(i, 1, d, "EURO", "1", "2", "3") for i, d in enumerate(days)]
+    out = timeseries.series_gaps(quotes(spark, rows)).collect()[0]
+
+    def weekdays_between(a, b):
+        return sum(1 for k in range(1, (b - a).days) if (a + timedelta(k)).weekday() < 5)
+
+    gaps = [weekdays_between(a, b) for a, b in zip(days, days[1:])]
+    assert out.missing_business_days == sum(gaps) and out.longest_gap == max(gaps)
+    assert out.quoted_days == 6 and out.first_date == days[0] and out.last_date == days[-1]

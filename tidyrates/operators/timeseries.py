@@ -103,3 +103,28 @@ def stale_series(df: DataFrame, as_of: date, series=SERIES, date_col: str = "rat
     """Per series: last date and Monday-to-Friday days from it to ``as_of``."""
     g = df.groupBy(*series).agg(F.max(date_col).alias("last_date"))
     return g.withColumn("business_days_behind", business_days_between("last_date", F.lit(as_of)))
+
+
+def series_gaps(df: DataFrame, series=SERIES, date_col: str = "rate_date") -> DataFrame:
+    """Per series: its span, quoted days, business days missing inside the span and the longest gap.
+
+    A gap between two consecutive quotes is the number of Monday-to-Friday
+    days strictly between them.  One window over each series (bounded by the
+    days of its span) and one aggregate.
+    """
+    w = Window.partitionBy(*series).orderBy(F.col(date_col))
+    prev = F.lag(date_col).over(w)
+    gaps = df.select(*series, date_col, prev.alias("_prev")).withColumn(
+        "_gap",
+        F.when(
+            F.col("_prev").isNotNull(),
+            F.greatest(business_days_between("_prev", date_col) - F.when(F.dayofweek(date_col).between(2, 6), 1).otherwise(0), F.lit(0)),
+        ),
+    )
+    return gaps.groupBy(*series).agg(
+        F.min(date_col).alias("first_date"),
+        F.max(date_col).alias("last_date"),
+        F.count(F.lit(1)).alias("quoted_days"),
+        F.coalesce(F.sum("_gap"), F.lit(0)).cast("bigint").alias("missing_business_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap"),
+    )

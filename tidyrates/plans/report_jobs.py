@@ -129,3 +129,23 @@ REGION_YEAR_COVERAGE_SQL = OUTLIER_SQL + """
 SELECT s.region, c.rate_year, count(DISTINCT c.source_id) AS sources,
        count(DISTINCT (c.source_id, c.currency)) AS series, count(*) AS observations
 FROM cleaned c JOIN rate_sources s USING (source_id) GROUP BY s.region, c.rate_year"""
+
+
+def series_gap_report(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT) -> DataFrame:
+    """Per cleaned series: span, quoted days, business days missing inside the span, longest gap.
+
+    Complements the coverage counts: a source outage shows as a long gap even
+    when every month of the year holds some quotes.
+    """
+    return timeseries.series_gaps(_stages(spark, data_dir, config).cleaned)
+
+
+SERIES_GAP_REPORT_SQL = OUTLIER_SQL + """,
+seq AS (SELECT source_id, currency, rate_date,
+               lag(rate_date) OVER (PARTITION BY source_id, currency ORDER BY rate_date) AS prev FROM cleaned),
+g AS (SELECT *, CASE WHEN prev IS NOT NULL THEN
+        (SELECT count(*) FROM range(prev + INTERVAL 1 DAY, rate_date, INTERVAL 1 DAY) t(d) WHERE dayofweek(d) BETWEEN 1 AND 5)
+      END AS gap FROM seq)
+SELECT source_id, currency, min(rate_date) AS first_date, max(rate_date) AS last_date, count(*) AS quoted_days,
+       coalesce(sum(gap), 0) AS missing_business_days, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap
+FROM g GROUP BY source_id, currency"""
