@@ -57,8 +57,8 @@ class CleaningConfig:
     fence_k: Decimal = Decimal("1.5")
     outlier_columns: tuple[str, ...] = RATE_COLUMNS
     # Column whose own value stands in for a missing neighbour, per rate column.
-    # Selling rates fall back to the central rate, as the original cleaning
-    # script did; the other two fall back to themselves.
+    # Selling rates fall back to the central rate, so published repaired
+    # values stay reproducible; the other two fall back to themselves.
     edge_fallback: tuple[tuple[str, str], ...] = (
         ("buying_rate", "buying_rate"),
         ("central_rate", "central_rate"),
