@@ -218,3 +218,37 @@ def test_series_gaps_brute_force(spark):
     gaps = [weekdays_between(a, b) for a, b in zip(days, days[1:])]
     assert out.missing_business_days == sum(gaps) and out.longest_gap == max(gaps)
     assert out.quoted_days == 6 and out.first_date == days[0] and out.last_date == days[-1]
+
+
+def test_assign_ids_dense_and_ordered(spark):
+    from tidyrates.operators.tables import assign_ids
+
+    df = spark.createDataFrame([(k * 7 % 101,) for k in range(1, 101)], "key long").repartition(5)
+    out = assign_ids(df, "key").orderBy("key").collect()
+    assert [r.id for r in out] == list(range(1, 101))
+
+
+def test_text_extract_round_trip(spark, scratch):
+    from tidyrates.sources.extract import QUOTE_SCHEMA, conform_schema, read_quotes_text
+    from tidyrates.sources.sinks import export_tsv
+
+    rows = quotes(spark, [(1, 7, date(2024, 7, 12), " US DOLLAR", "1.5", "2.25", "3.0001")]).withColumn(
+        "captured_at", F.lit(None).cast("timestamp")
+    )
+    rows = conform_schema(rows, {}, QUOTE_SCHEMA)
+    export_tsv(rows, f"{scratch}/extract")
+    back = read_quotes_text(spark, f"{scratch}/extract", sep="\t")
+    assert back.collect() == rows.collect()
+
+
+def test_text_extract_fails_on_bad_value(spark, scratch):
+    import pytest
+
+    path = f"{scratch}/bad.csv"
+    with open(path, "w") as f:  # made-up extract with an unparsable rate
+        f.write("quote_id,source_id,rate_date,currency,rate_year,rate_month,buying_rate,central_rate,selling_rate,captured_at\n")
+        f.write("1,7,2024-07-12,EURO,2024,July,abc,1.0,1.0,NULL\n")
+    from tidyrates.sources.extract import read_quotes_text
+
+    with pytest.raises(Exception):
+        read_quotes_text(spark, path).collect()

@@ -130,3 +130,30 @@ def column_metadata(spark: SparkSession, df: DataFrame) -> DataFrame:
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The schema of a table exactly as stored, read from its file footers."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_quotes_text(spark: SparkSession, path: str, sep: str = ",", schema=QUOTE_SCHEMA) -> DataFrame:
+    """Read a delimited flat-file extract with its declared schema.
+
+    ``FAILFAST`` makes a value that does not parse as its declared type fail
+    the read instead of turning into null; ``NULL`` text is read as null.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("sep", sep)
+        .option("mode", "FAILFAST")
+        .option("nullValue", "NULL")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+def conform_schema(df: DataFrame, mapping: dict[str, str], schema) -> DataFrame:
+    """Copy columns into a declared schema: ``mapping`` gives the source column of each target column.
+
+    Under ANSI mode a value that does not fit its target type fails the query.
+    """
+    return df.select(*[F.col(mapping.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])

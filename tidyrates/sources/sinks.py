@@ -55,6 +55,8 @@ def export_tsv(df: DataFrame, path: str) -> str:
         .option("header", True)
         .option("nullValue", "NULL")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -67,5 +69,7 @@ def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("sep", "\t")
         .option("header", True)
         .option("nullValue", "NULL")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
