@@ -131,14 +131,15 @@ class FeedStreams:
         return feed.latest_versions(acc)
 
     def _latest_batch(self, changed: DataFrame, batch_id: int) -> None:
-        write_table(changed, f"{self.folder}/latest/batch_id={batch_id}", mode="overwrite")
-        # Months whose keys changed in this batch, recomputed from all keys known so far.
-        latest = self._reduce_latest(upto=batch_id)
-        months = changed.select(
-            "source_id", "currency", F.year("rate_date").alias("rate_year"), F.month("rate_date").alias("month_num")
-        ).distinct()
-        monthly = feed.monthly_from_latest(latest).join(months, list(MONTH_KEY), "left_semi")
-        write_table(monthly, f"{self.folder}/monthly/batch_id={batch_id}", mode="overwrite")
+        changed = changed.withColumn("_ym", F.date_format("rate_date", "yyyy-MM")).persist()
+        write_table(changed, f"{self.folder}/latest/batch_id={batch_id}", partition_by="_ym", mode="overwrite")
+        # Months whose keys changed in this batch, recomputed from the keys known so far in
+        # those months only: the change log is partitioned by month, so the semi-join on the
+        # month prunes it to the touched months.
+        months = changed.select("_ym").distinct()
+        latest = self._reduce_latest(upto=batch_id, months=months)
+        write_table(feed.monthly_from_latest(latest), f"{self.folder}/monthly/batch_id={batch_id}", mode="overwrite")
+        changed.unpersist()
 
     def run_latest(self, available_now: bool = True):
         """Start (or resume) the latest-version stream."""
@@ -153,10 +154,12 @@ class FeedStreams:
             query.awaitTermination()
         return query
 
-    def _reduce_latest(self, upto: int | None = None) -> DataFrame:
-        parts = _batch_parts(self.spark, f"{self.folder}/latest", _LATEST_SCHEMA)
+    def _reduce_latest(self, upto: int | None = None, months: DataFrame | None = None) -> DataFrame:
+        parts = _batch_parts(self.spark, f"{self.folder}/latest", _LATEST_LOG_SCHEMA)
         if upto is not None:
             parts = parts.filter(F.col("batch_id") <= upto)
+        if months is not None:
+            parts = parts.join(F.broadcast(months), "_ym", "left_semi")  # months of one batch
         return _last_per_key(parts, list(QUOTE_KEY)).select(*_LATEST_SCHEMA.fieldNames())
 
     def latest(self) -> DataFrame:
@@ -199,6 +202,7 @@ _LATEST_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()), T.StructField("versions", T.LongType()),
     ]
 )
+_LATEST_LOG_SCHEMA = T.StructType(list(_LATEST_SCHEMA.fields) + [T.StructField("_ym", T.StringType())])
 _MONTHLY_SCHEMA = T.StructType(
     [
         T.StructField("source_id", T.LongType()), T.StructField("currency", T.StringType()),
