@@ -252,3 +252,16 @@ def test_text_extract_fails_on_bad_value(spark, scratch):
 
     with pytest.raises(Exception):
         read_quotes_text(spark, path).collect()
+
+
+def test_kth_smallest_through_several_rounds(spark, monkeypatch):
+    from tidyrates.operators import tables
+
+    # Small band and sketch sizes force the bracketing rounds on a modest table.
+    monkeypatch.setattr(tables, "_EXACT_BAND", 50)
+    monkeypatch.setattr(tables, "_SKETCH_ACCURACY", 100)
+    df = spark.range(0, 20000).select(((F.col("id") * 7919) % 20011).alias("v"))
+    values = sorted(r.v for r in df.collect())
+    for k in (1, 2, 1999, 10000, 19999, 20000):
+        assert tables.kth_smallest(df, "v", k) == values[k - 1]
+    assert tables.kth_smallest(df, "v", 20001) is None
