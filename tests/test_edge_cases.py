@@ -265,3 +265,26 @@ def test_kth_smallest_through_several_rounds(spark, monkeypatch):
     for k in (1, 2, 1999, 10000, 19999, 20000):
         assert tables.kth_smallest(df, "v", k) == values[k - 1]
     assert tables.kth_smallest(df, "v", 20001) is None
+
+
+def test_late_rows_brute_force(spark):
+    """A made-up feed where many rows arrive in one burst; checked against a direct computation."""
+    from datetime import timedelta
+
+    from tidyrates.operators import feed
+
+    base = datetime(2024, 6, 3, 8)
+    rows = []
+    for i in range(400):
+        t = base + timedelta(seconds=i // 2)  # pairs share an arrival time
+        d = date(2024, 6, 3) + timedelta(days=(i * 37) % 60)
+        rows.append((1, "EURO", d, D("1"), D("1"), D("1"), t))
+    df = spark.createDataFrame(rows, "source_id long, currency string, rate_date date, buying_rate decimal(18,4), "
+                                     "central_rate decimal(18,4), selling_rate decimal(18,4), received_at timestamp")
+    got = sorted((r.rate_date, r.received_at, r.watermark_date) for r in feed.late_rows(df.repartition(7), 10).collect())
+    expected = []
+    for _, _, d, _, _, _, t in rows:
+        earlier = [e for _, _, e, _, _, _, u in rows if u < t]
+        if earlier and d < max(earlier) - timedelta(days=10):
+            expected.append((d, t, max(earlier)))
+    assert got == sorted(expected)

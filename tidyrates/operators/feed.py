@@ -117,22 +117,29 @@ def late_rows(accepted_rows: DataFrame, delay_days: int = 10, prior: DataFrame |
 
     A row's watermark is the greatest ``rate_date`` among rows received
     strictly earlier; rows sharing one arrival time don't see each other.
-    Computed per arrival day: a running maximum over days (one row per day)
-    plus a running maximum within the day over distinct arrival times, so no
-    window spans the whole feed in one task.  ``prior`` (see
+    The running maximum is a distributed prefix scan: the distinct arrival
+    times (with their greatest date) are range-partitioned, which balances
+    even a burst of arrivals, and checkpointed so the ranges stay fixed; each
+    range's maximum (one row per range) gives the prefix before it, and a
+    running maximum inside the range gives the rest.  ``prior`` (see
     :func:`watermark_state`) carries the arrivals of earlier stream batches.
     """
     from pyspark.sql import Window
 
     per_ts = accepted_rows.groupBy("received_at").agg(F.max("rate_date").alias("_m"))
-    per_ts = per_ts.withColumn("_day", F.to_date("received_at"))
-    per_day = per_ts.groupBy("_day").agg(F.max("_m").alias("_dm"))
-    days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row per arrival day
-    before_day = per_day.select("_day", F.max("_dm").over(days).alias("_before_day"))
-    within = Window.partitionBy("_day").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    ts_marks = per_ts.select("received_at", "_day", F.max("_m").over(within).alias("_before_ts"))
-    marks = ts_marks.join(before_day, "_day", "left").withColumn(
-        "watermark_date", F.greatest("_before_day", "_before_ts")
+    ranged = (
+        per_ts.repartitionByRange("received_at")
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    per_range = ranged.groupBy("_pid").agg(F.max("_m").alias("_rm"), F.min("received_at").alias("_lo"))
+    before = Window.orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    prefix = per_range.select("_pid", F.max("_rm").over(before).alias("_before_range"))
+    within = Window.partitionBy("_pid").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        ranged.withColumn("_before_ts", F.max("_m").over(within))
+        .join(F.broadcast(prefix), "_pid")
+        .withColumn("watermark_date", F.greatest("_before_range", "_before_ts"))
     )
     if prior is not None:
         p = F.broadcast(prior)  # one row
