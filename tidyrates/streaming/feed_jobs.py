@@ -79,8 +79,10 @@ class FeedStreams:
         side of the stream join is a small table, not the cleaning plan.
         """
         folder = run_dir(spark, job, out_dir)
-        cleaned = QuoteStages.from_folder(spark, data_dir, config).cleaned
-        currencies = materialize(spark, feed.known_currencies(cleaned), f"{folder}/known_currencies")
+        # Outlier repair changes values but drops no row, so the prepared rows carry
+        # exactly the cleaned currencies.
+        prepared = QuoteStages.from_folder(spark, data_dir, config).prepared
+        currencies = materialize(spark, feed.known_currencies(prepared), f"{folder}/known_currencies")
         sources = read_table(spark, data_dir, "rate_sources").select("source_id")
         return cls(spark, feed_glob(data_dir), sources, currencies, folder)
 
