@@ -43,8 +43,7 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "error"
 def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` and return a scan of what was written, cutting the lineage."""
     write_table(df, path, partition_by)
-    out = spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
-    return out.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def export_tsv(df: DataFrame, path: str) -> str:
