@@ -61,3 +61,21 @@ def test_stream_resumes_after_a_stop(spark, small_dir, scratch):
     streams.run_latest()
     assert diff(streams.latest(), small_dir, FEED_LATEST_QUOTES_SQL) is None
     assert diff(streams.late(), small_dir, LATE_FEED_ROWS_SQL) is None
+
+
+def test_continuous_merge_equals_batch_merge(spark, small_dir, scratch):
+    """Merging micro-batch by micro-batch, with a restart in between, gives the one-shot merge."""
+    import shutil
+
+    from tidyrates.streaming.feed_jobs import MERGE_FEED_INTO_RATES_SQL
+
+    all_parts = _split_feed(spark, small_dir, f"{scratch}/all", 4)
+    streams = _streams(spark, small_dir, scratch, f"{scratch}/arrived/*/*.parquet")
+    streams.write_base(QuoteStages.from_folder(spark, small_dir).cleaned)
+    for p in all_parts[:2]:
+        shutil.copytree(p, f"{scratch}/arrived/{p.rsplit('/', 1)[1]}")
+    streams.run_merge()
+    for p in all_parts[2:]:
+        shutil.copytree(p, f"{scratch}/arrived/{p.rsplit('/', 1)[1]}")
+    streams.run_merge()
+    assert diff(streams.merged(), small_dir, MERGE_FEED_INTO_RATES_SQL) is None

@@ -235,3 +235,28 @@ def monthly_from_latest(latest: DataFrame) -> DataFrame:
     return latest.groupBy("source_id", "currency", F.year(d).alias("rate_year"), F.month(d).alias("month_num")).agg(
         F.count(F.lit(1)).alias("observations"), *[truncated_mean(c).alias(f"avg_{c}") for c in RATE_COLUMNS]
     )
+
+
+def merge_step(current: DataFrame, changed: DataFrame, key=QUOTE_KEY) -> DataFrame:
+    """Apply one batch of changed latest versions to merged rows carrying ``origin``.
+
+    ``current`` holds merged rows (``origin`` history, feed_update or feed_new)
+    of the months ``changed`` touches.  A key that came from history becomes
+    feed_update; a key first added by the feed stays feed_new; an unseen key
+    is added as feed_new with calendar fields from its date.
+    """
+    key = list(key)
+    new = changed.select(*key, *[F.col(c).alias(f"_new_{c}") for c in RATE_COLUMNS], F.lit(True).alias("_in_feed"))
+    m = current.withColumn("_in_old", F.lit(True)).join(new, key, "full_outer")
+    in_feed, in_old = F.col("_in_feed").isNotNull(), F.col("_in_old").isNotNull()
+    return m.select(
+        *key,
+        "quote_id",
+        F.when(in_old, F.col("rate_year")).otherwise(F.year("rate_date")).cast("int").alias("rate_year"),
+        F.when(in_old, F.col("rate_month")).otherwise(month_name("rate_date")).alias("rate_month"),
+        *[F.when(in_feed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in RATE_COLUMNS],
+        F.when(~in_feed, F.col("origin"))
+        .when(in_old & (F.col("origin") != F.lit("feed_new")), F.lit("feed_update"))
+        .otherwise(F.lit("feed_new"))
+        .alias("origin"),
+    )

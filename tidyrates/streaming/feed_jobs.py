@@ -164,6 +164,52 @@ class FeedStreams:
             parts = parts.join(F.broadcast(months), "_ym", "left_semi")  # months of one batch
         return _last_per_key(parts, list(QUOTE_KEY)).select(*_LATEST_SCHEMA.fieldNames())
 
+    # -- continuous merge ------------------------------------------------------------
+
+    def write_base(self, cleaned: DataFrame) -> None:
+        """Write the merge target once: the cleaned rows, partitioned by month of the date."""
+        base = cleaned.select(*QUOTE_KEY, *_MERGED_COLUMNS).withColumn("_ym", F.date_format("rate_date", "yyyy-MM"))
+        write_table(base, f"{self.folder}/base", partition_by="_ym")
+
+    def merged(self, upto: int | None = None) -> DataFrame:
+        """The merged table after batch ``upto`` (default: everything so far).
+
+        Each month is read from its newest merged version, or from the base
+        table when no batch has touched it yet.
+        """
+        parts = _batch_parts(self.spark, f"{self.folder}/merged", _MERGED_LOG_SCHEMA)
+        if upto is not None:
+            parts = parts.filter(F.col("batch_id") <= upto)
+        newest = parts.groupBy("_ym").agg(F.max("batch_id").alias("batch_id"))  # one row per month
+        versioned = parts.join(F.broadcast(newest), ["_ym", "batch_id"], "left_semi").drop("batch_id")
+        base = self.spark.read.schema(_MERGED_BASE_SCHEMA).parquet(f"{self.folder}/base")
+        untouched = base.join(F.broadcast(newest.select("_ym")), "_ym", "left_anti").withColumn(
+            "origin", F.lit("history")
+        )
+        return versioned.unionByName(untouched).select(*QUOTE_KEY, *_MERGED_COLUMNS, "origin")
+
+    def _merge_batch(self, changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn("_ym", F.date_format("rate_date", "yyyy-MM")).persist()
+        months = F.broadcast(changed.select("_ym").distinct())  # months of one batch
+        current = self.merged(upto=batch_id - 1).withColumn("_ym", F.date_format("rate_date", "yyyy-MM"))
+        touched = current.join(months, "_ym", "left_semi").drop("_ym")
+        out = feed.merge_step(touched, changed.drop("_ym")).withColumn("_ym", F.date_format("rate_date", "yyyy-MM"))
+        write_table(out, f"{self.folder}/merged/batch_id={batch_id}", partition_by="_ym", mode="overwrite")
+        changed.unpersist()
+
+    def run_merge(self, available_now: bool = True):
+        """Start (or resume) the stream that merges each batch of changed keys into the table."""
+        writer = (
+            self.latest_stream().writeStream.outputMode("update")
+            .foreachBatch(self._merge_batch)
+            .option("checkpointLocation", f"{self.folder}/checkpoints/merge")
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+        return query
+
     def latest(self) -> DataFrame:
         """The latest version per key, after everything streamed so far."""
         return self._reduce_latest()
@@ -205,6 +251,17 @@ _LATEST_SCHEMA = T.StructType(
     ]
 )
 _LATEST_LOG_SCHEMA = T.StructType(list(_LATEST_SCHEMA.fields) + [T.StructField("_ym", T.StringType())])
+_MERGED_COLUMNS = ("quote_id", "rate_year", "rate_month", *RATE_COLUMNS)
+_MERGED_FIELDS = [
+    T.StructField("source_id", T.LongType()), T.StructField("rate_date", T.DateType()),
+    T.StructField("currency", T.StringType()), T.StructField("quote_id", T.LongType()),
+    T.StructField("rate_year", T.IntegerType()), T.StructField("rate_month", T.StringType()),
+    *[T.StructField(c, _RATE) for c in RATE_COLUMNS],
+]
+_MERGED_BASE_SCHEMA = T.StructType(_MERGED_FIELDS + [T.StructField("_ym", T.StringType())])
+_MERGED_LOG_SCHEMA = T.StructType(
+    _MERGED_FIELDS + [T.StructField("origin", T.StringType()), T.StructField("_ym", T.StringType())]
+)
 _MONTHLY_SCHEMA = T.StructType(
     [
         T.StructField("source_id", T.LongType()), T.StructField("currency", T.StringType()),
@@ -298,14 +355,17 @@ def _latest_and_cleaned(spark, data_dir, config, out_dir, job):
 
 
 def merge_feed_into_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
-    """Upsert the streamed latest feed versions into the cleaned quotes and write the merged table.
+    """Merge the feed into the cleaned quotes continuously, one micro-batch at a time.
 
-    Only calendar years the feed touches are rewritten; the merged table is
-    written partitioned by ``rate_year`` next to the stream's state.
+    The cleaned rows are written once as the merge target; each batch of
+    changed keys rewrites only the months it touches, as a new version keyed
+    by batch id, so a replayed batch rewrites the same version and a restart
+    resumes from the stream's checkpoint.  Returns the merged table.
     """
-    streams, latest, cleaned = _latest_and_cleaned(spark, data_dir, config, out_dir, "merge_feed_into_rates")
-    merged = feed.merge_latest(cleaned, latest)
-    return materialize(spark, merged, f"{streams.folder}/merged", partition_by="rate_year")
+    streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "merge_feed_into_rates")
+    streams.write_base(QuoteStages.from_folder(spark, data_dir, config).cleaned)
+    streams.run_merge()
+    return streams.merged()
 
 
 MERGE_FEED_INTO_RATES_SQL = OUTLIER_SQL + _feed_ctes() + """
