@@ -2,10 +2,12 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidyrates.config import QUOTE_KEY, RATE_COLUMNS
-from tidyrates.operators import cleaning
+from tidyrates.operators import cleaning, outliers
 from tidyrates.plans import cleaning_jobs, profile_jobs, review_jobs, stats_jobs
 from tidyrates.plans.stages import QuoteStages
 from tidyrates.sources.extract import read_extract, read_table
@@ -41,8 +43,6 @@ def test_series_do_not_affect_each_other(spark, small_dir):
     st = QuoteStages.from_folder(spark, small_dir)
     one = st.prepared.select("source_id", "currency").distinct().orderBy("source_id", "currency").first()
     cond = (F.col("source_id") == one.source_id) & (F.col("currency") == one.currency)
-    from tidyrates.operators import outliers
-
     alone = outliers.detect_and_repair(outliers.by_series(st.prepared.filter(cond)))
     together = st.outlier_pass.filter(cond)
     cols = ["quote_id", *RATE_COLUMNS, "is_outlier"]
@@ -126,8 +126,6 @@ def test_column_metadata(spark, small_dir):
 def test_extract_read_fails_on_type_mismatch(spark, scratch):
     bad = spark.createDataFrame([(1, "x")], "quote_id string, source_id string")
     bad.write.parquet(f"{scratch}/rate_quotes.parquet")
-    import pytest
-
     with pytest.raises(Exception):
         read_extract(spark, scratch).collect()
 

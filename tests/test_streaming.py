@@ -1,5 +1,6 @@
 """The feed streams give the batch results, whatever the micro-batches, and survive restarts."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import diff
@@ -12,8 +13,7 @@ from tidyrates.streaming.feed_jobs import FEED_LATEST_QUOTES_SQL, LATE_FEED_ROWS
 def _split_feed(spark, data_dir, folder, parts):
     """Write the feed as ``parts`` files in arrival order, as a landing folder would receive it."""
     rows = read_table(spark, data_dir, "rate_feed")
-    ranked = rows.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at")))
+    ranked = rows.withColumn("_part", F.ntile(parts).over(Window.orderBy("received_at")))
     paths = []
     for i in range(1, parts + 1):
         path = f"{folder}/landing/part-{i:03d}"

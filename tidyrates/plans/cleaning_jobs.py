@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyrates.config import QUOTE_COLUMNS, QUOTE_KEY, RATE_COLUMNS, CleaningConfig
+from tidyrates.config import QUOTE_COLUMNS, RATE_COLUMNS, CleaningConfig
 from tidyrates.operators import cleaning, outliers
 from tidyrates.plans.stages import OUTLIER_SQL, STAGES_SQL, QuoteStages
 from tidyrates.sources.extract import column_metadata as schema_rows
-from tidyrates.sources.extract import read_extract, table_path
+from tidyrates.sources.extract import table_path
 from tidyrates.sources.sinks import materialize, run_dir, write_table
 
 DEFAULT = CleaningConfig()

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tidyrates.config import QUOTE_COLUMNS, CleaningConfig
 from tidyrates.functions.calendar import month_name
-from tidyrates.operators import profiling, tables
+from tidyrates.operators import cleaning, profiling, tables, timeseries
 from tidyrates.plans.stages import STAGES_SQL, QuoteStages
 from tidyrates.sources.extract import read_extract
+from tidyrates.sources.sinks import materialize, run_dir
 
 DEFAULT = CleaningConfig()
 _COLS = ", ".join(QUOTE_COLUMNS)
@@ -133,8 +134,6 @@ FROM (SELECT DISTINCT rate_date FROM loaded) t"""
 
 def calendar_mismatches(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Unique quotes whose stored year or month disagrees with the date, written as an audit table."""
-    from tidyrates.sources.sinks import materialize, run_dir
-
     out = profiling.calendar_mismatches(_stages(spark, data_dir, config).unique)
     return materialize(spark, out, f"{run_dir(spark, 'calendar_mismatches', out_dir)}/inconsistent")
 
@@ -207,8 +206,6 @@ FROM prepared GROUP BY source_id, currency, rate_year"""
 
 def latest_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The newest ``n`` loaded quotes of every series, before any date filter."""
-    from tidyrates.operators import cleaning, timeseries
-
     loaded = cleaning.standardize_labels(_stages(spark, data_dir).loaded)
     return timeseries.latest_rows(loaded, n).select(
         "source_id", "currency", "seq", "quote_id", "rate_date", "central_rate"
