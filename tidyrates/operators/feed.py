@@ -258,3 +258,28 @@ def merge_step(current: DataFrame, changed: DataFrame, key=QUOTE_KEY) -> DataFra
         .otherwise(F.lit("feed_new"))
         .alias("origin"),
     )
+
+
+def screen_against_fences(latest: DataFrame, fences: DataFrame, cols=RATE_COLUMNS) -> DataFrame:
+    """Flag latest feed versions that break their series-year fences while their rates disagree.
+
+    ``fences`` is the output of :func:`tidyrates.operators.outliers.quartile_fences`
+    over the history (one row per series and year).  Feed quotes of a series
+    and year without history are kept unscreened (``screened`` false).
+    """
+    from tidyrates.functions.numeric import row_spread
+
+    f = fences.select("source_id", "currency", F.col("rate_year").alias("_year"),
+                      *[F.col(f"{c}_{b}") for c in cols for b in ("lo", "hi")])
+    j = latest.withColumn("_year", F.year("rate_date")).join(f, ["source_id", "currency", "_year"], "left")
+    outside = {c: (F.col(c) < F.col(f"{c}_lo")) | (F.col(c) > F.col(f"{c}_hi")) for c in cols}
+    flagged = F.array_compact(F.array(*[F.when(outside[c], F.lit(c)) for c in cols]))
+    out = j.withColumns(
+        {
+            "screened": F.col(f"{cols[0]}_lo").isNotNull(),
+            "spread": row_spread(RATE_COLUMNS),
+            "flagged_columns": flagged,
+        }
+    )
+    out = out.withColumn("suspect", F.col("screened") & (F.col("spread") > 0) & (F.size("flagged_columns") > 0))
+    return out.select(*QUOTE_KEY, *RATE_COLUMNS, "received_at", "screened", "spread", "flagged_columns", "suspect")

@@ -435,3 +435,39 @@ SELECT source_id, currency, CAST(year(rate_date) AS INTEGER) AS rate_year, CAST(
     f"* CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(38,6)) AS avg_{c}"
     for c in RATE_COLUMNS
 ) + "\nFROM feed_latest GROUP BY ALL"
+
+
+def feed_outlier_screen(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Screen the streamed latest feed versions against the history's series-year fences.
+
+    Marks each feed quote that lies outside the fences of its series and year
+    (computed from the prepared history) while its three rates disagree, so
+    it can be held back before the merge.  Fences are one row per series and
+    year, joined to the feed on the series-year key.
+    """
+    from tidyrates.operators import outliers
+
+    streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "feed_outlier_screen")
+    streams.run_latest()
+    prepared = QuoteStages.from_folder(spark, data_dir, config).prepared
+    fences = outliers.quartile_fences(prepared, RATE_COLUMNS, ("source_id", "currency", "rate_year"), config.fence_k)
+    return feed.screen_against_fences(streams.latest(), fences)
+
+
+FEED_OUTLIER_SCREEN_SQL = OUTLIER_SQL + _feed_ctes() + """
+SELECT l.source_id, l.rate_date, l.currency, l.buying_rate, l.central_rate, l.selling_rate, l.received_at,
+       f.blo IS NOT NULL AS screened,
+       CAST(floor(abs(3 * l.buying_rate - (l.buying_rate + l.central_rate + l.selling_rate)) / 3)
+          + floor(abs(3 * l.central_rate - (l.buying_rate + l.central_rate + l.selling_rate)) / 3)
+          + floor(abs(3 * l.selling_rate - (l.buying_rate + l.central_rate + l.selling_rate)) / 3) AS BIGINT) AS spread,
+       list_filter([CASE WHEN l.buying_rate < f.blo OR l.buying_rate > f.bhi THEN 'buying_rate' END,
+                    CASE WHEN l.central_rate < f.clo OR l.central_rate > f.chi THEN 'central_rate' END,
+                    CASE WHEN l.selling_rate < f.slo OR l.selling_rate > f.shi THEN 'selling_rate' END],
+                   lambda x: x IS NOT NULL) AS flagged_columns
+FROM feed_latest l LEFT JOIN fences f
+  ON l.source_id = f.source_id AND l.currency = f.currency AND year(l.rate_date) = f.rate_year"""
+FEED_OUTLIER_SCREEN_SQL = (
+    "SELECT *, screened AND spread > 0 AND len(flagged_columns) > 0 AS suspect FROM ("
+    + FEED_OUTLIER_SCREEN_SQL
+    + ") screened_rows"
+)
