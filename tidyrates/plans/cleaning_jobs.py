@@ -331,22 +331,20 @@ def series_quality_scorecard(spark: SparkSession, data_dir: str, config: Cleanin
     base = loaded.groupBy(*series).agg(
         F.count(F.lit(1)).alias("loaded_rows"), F.count_if(~dropped_day).alias("dated_rows")
     )
-    kept = cleaning.rare_label_flags(st.standardized, config.min_label_share).select(
-        "currency", (~F.col("kept")).alias("rare")
-    )
+    kept = st.kept_labels.select("currency", F.lit(False).alias("rare"))
     dups = st.duplicates.groupBy(*series).agg(F.count(F.lit(1)).alias("duplicate_rows"))
     cal = st.unique.groupBy(*series).agg(F.count_if(cleaning.inconsistent_calendar()).alias("calendar_repairs"))
     sparse = st.sparse.groupBy(*series).agg(F.count(F.lit(1)).alias("sparse_year_rows"))
     passed = st.outlier_pass.groupBy(*series).agg(
         F.count_if(F.col("is_outlier")).alias("outliers_repaired"), F.count(F.lit(1)).alias("cleaned_rows")
     )
-    out = base.join(kept, "currency", "left")
+    out = base.join(kept, "currency", "left")  # labels missing from the kept set are rare
     for part in (dups, cal, sparse, passed):
         out = out.join(part, series, "left")
     zero = F.lit(0).cast("bigint")
     counts = ["duplicate_rows", "calendar_repairs", "sparse_year_rows", "outliers_repaired", "cleaned_rows"]
     return out.select(
-        *series, "loaded_rows", "dated_rows", F.coalesce("rare", F.lit(False)).alias("rare"),
+        *series, "loaded_rows", "dated_rows", F.coalesce("rare", F.lit(True)).alias("rare"),
         *[F.coalesce(F.col(c), zero).alias(c) for c in counts],
     )
 
