@@ -156,3 +156,15 @@ def test_date_filter_reaches_the_scan(spark, small_dir):
 def test_feed_tables_read(spark, small_dir):
     assert read_table(spark, small_dir, "rate_feed").count() > 0
     assert math.isfinite(read_table(spark, small_dir, "rate_sources").count())
+
+
+def test_label_case_and_outer_spaces_do_not_matter(spark, small_dir):
+    raw = read_extract(spark, small_dir)
+    varied = raw.withColumn(
+        "currency",
+        F.when(F.col("quote_id") % 2 == 0, F.lower("currency")).otherwise(F.concat(F.lit("  "), F.col("currency"), F.lit(" "))),
+    )
+    config = QuoteStages.from_folder(spark, small_dir).config
+    a = QuoteStages(raw, config).cleaned
+    b = QuoteStages(varied, config).cleaned
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
