@@ -168,3 +168,18 @@ def test_label_case_and_outer_spaces_do_not_matter(spark, small_dir):
     a = QuoteStages(raw, config).cleaned
     b = QuoteStages(varied, config).cleaned
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_outlier_steps_reuse_the_series_partitioning(spark, small_dir):
+    """Rows and the column-pruned fence input are each repartitioned by series once; the fence
+    aggregate, its join and the neighbour window add no exchange on other keys."""
+    import re
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(QuoteStages.from_folder(spark, small_dir).outlier_pass)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert 1 <= plan.count("REPARTITION_BY_COL") <= 2
+    assert not re.search(r"hashpartitioning\(source_id#\d+L?, currency#\d+, rate_year", plan)
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]
