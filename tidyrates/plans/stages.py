@@ -12,9 +12,10 @@
 * cleaned: outliers repaired with the mean of their neighbours.
 
 Shuffles: the label and year shares are small aggregates; deduplication
-shuffles once on the quote key after a per-task top-1; the prepared rows are
-then hash-partitioned by series once, and fences, neighbours, monthly means
-and per-series reports reuse that partitioning.
+aggregates the lowest quote_id per key (combined map-side) and joins it back
+on the key; the prepared rows are then hash-partitioned by series, and
+fences, neighbours, monthly means and per-series reports add no exchange on
+other keys (the fence aggregate reads a column-pruned copy of that shuffle).
 """
 
 from __future__ import annotations
