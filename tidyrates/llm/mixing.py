@@ -106,7 +106,10 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epochs
 
 
 def take(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``taken`` to rows with ``doc_id``, ``source``, ``size`` and ``key``."""
+    """Add ``source_size``, ``target`` and ``taken`` to rows with ``doc_id``, ``source``, ``size`` and ``key``.
+
+    Pass a written plan: Spark then knows that it is small, and documents stay where they are.
+    """
     plan = plan.withColumnRenamed("source", "of")
     here = F.struct("key", "doc_id")
     drawn = F.when(here < F.col("last"), F.col("size")).when(here == F.col("last"), F.round(F.col("size") * F.col("part"))).otherwise(0)
@@ -124,8 +127,10 @@ def mix(spark: SparkSession, documents: DataFrame, weights: Sequence[float] = (5
     column of the documents with one of these names is replaced.
     """
     measures = {"size": size(), "key": draw_key(prose_quality())}
-    sizes = materialize(spark, documents.select("doc_id", "source", *[c.alias(n) for n, c in measures.items()]), f"{run_dir(spark, 'source-mix')}/sizes")
+    work = run_dir(spark, "source-mix")
+    sizes = materialize(spark, documents.select("doc_id", "source", *[c.alias(n) for n, c in measures.items()]), f"{work}/sizes")
+    plan = materialize(spark, plan_mix(sizes, weights, most_epochs), f"{work}/plan")
     added = ["size", "source_size", "target", "taken"]
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in added]).alias("row")
-    taken = take(documents.select(row, "doc_id", "source", *[c.alias(n) for n, c in measures.items()]), plan_mix(sizes, weights, most_epochs))
+    taken = take(documents.select(row, "doc_id", "source", *[c.alias(n) for n, c in measures.items()]), plan)
     return taken.where("taken > 0").select("row.*", *added)
