@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyrates.llm import contamination, lines, mixing, near_duplicates, toxicity
+from tidyrates.llm import contamination, lines, mixing, near_duplicates, repeats, toxicity
 from tidyrates.sources.sinks import materialize, run_dir
 
 
@@ -28,8 +28,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, and how many of them a mix of the sources by weight takes."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     sizes = documents.select("doc_id", "source", mixing.size().alias("size"), mixing.draw_key(mixing.prose_quality()).alias("key"))
-    sizes = materialize(spark, sizes, f"{run_dir(spark, 'source-mix')}/sizes")
-    return mixing.take(sizes, mixing.plan_mix(sizes)).select("doc_id", "size", "source_size", "target", "taken")
+    work = run_dir(spark, "source-mix")
+    sizes = materialize(spark, sizes, f"{work}/sizes")
+    plan = materialize(spark, mixing.plan_mix(sizes), f"{work}/plan")
+    return mixing.take(sizes, plan).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the group of near duplicates it belongs to, and whether it is the one to keep."""
     return near_duplicates.group_near_duplicates(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the bytes that long repeated strings cover, and a digest of the others."""
+    cut = repeats.remove_repeats(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
