@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyrates.llm import contamination, lines, mixing, near_duplicates, repeats, toxicity
+from tidyrates.llm import contamination, language_model, lines, mixing, near_duplicates, repeats, toxicity
 from tidyrates.sources.sinks import materialize, run_dir
 
 
@@ -57,3 +57,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the bytes that long repeated strings cover, and a digest of the others."""
     cut = repeats.remove_repeats(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability by a language model that never saw a fifth of the documents."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = _fold() == 1
+    scored = language_model.score_documents(spark, documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
