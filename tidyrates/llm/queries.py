@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyrates.llm import contamination, language_model, lines, mixing, near_duplicates, repeats, toxicity
+from tidyrates.llm import contamination, language_model, lines, mixing, near_duplicates, personal_data, repeats, secrets, toxicity, vector_search
 from tidyrates.sources.sinks import materialize, run_dir
 
 
@@ -65,3 +65,34 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold() == 1
     scored = language_model.score_documents(spark, documents, documents.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _span_digest(kinds: list[str], strong: int) -> dict[str, Column]:
+    """Counts and digests of ``found``, an array of (start, kind, end); the first ``strong`` kinds are counted."""
+    names = F.array(*[F.lit(kind) for kind in kinds])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
+
+    def count(place: int) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == place)).cast("long")
+
+    counts = {f"n_{kind}": count(i) for i, kind in enumerate(kinds[:strong])}
+    return counts | {"base_sha256": F.sha2(joined(F.filter("found", lambda x: x["kind"] < strong)), 256), "spans": joined(F.col("found"))}
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it holds credentials, and how many of each certain kind."""
+    found = secrets.find_secrets(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return found.select("doc_id", *[c.alias(n) for n, c in _span_digest(list(secrets.KINDS), len(secrets.STRONG)).items()])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all vectors."""
+    return vector_search.nearest_vectors(spark, spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id % 100 = 0")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it holds personal data, and how many of each certain kind."""
+    found = personal_data.find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return found.select("doc_id", *[c.alias(n) for n, c in _span_digest(list(personal_data.KINDS), len(personal_data.BASE)).items()])
