@@ -99,12 +99,14 @@ def merge_watermark_state(prior: DataFrame, current: DataFrame) -> DataFrame:
     prior_all = F.greatest("p_before_last", "p_at_last")
     return j.select(
         F.greatest("last_received_at", "p_last_received_at").alias("last_received_at"),
-        F.when(F.col("last_received_at").isNull(), F.col("p_before_last"))
+        F.when(F.col("p_last_received_at").isNull(), F.col("before_last"))  # no accepted row before
+        .when(F.col("last_received_at").isNull(), F.col("p_before_last"))
         .when(same, F.greatest("before_last", "p_before_last"))
         .when(newer, F.greatest("before_last", prior_all))
         .otherwise(F.col("p_before_last"))
         .alias("before_last"),
-        F.when(F.col("last_received_at").isNull(), F.col("p_at_last"))
+        F.when(F.col("p_last_received_at").isNull(), F.col("at_last"))
+        .when(F.col("last_received_at").isNull(), F.col("p_at_last"))
         .when(same, F.greatest("at_last", "p_at_last"))
         .when(newer, F.col("at_last"))
         .otherwise(F.col("p_at_last"))

@@ -134,7 +134,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, config: CleaningConfig = DE
     st.pin("keyed", materialize(spark, st.keyed, f"{folder}/keyed"))
     passed = materialize(spark, st.outlier_pass, f"{folder}/outlier_pass")
     cleaned = passed.select(*QUOTE_COLUMNS)
-    write_table(cleaned, f"{folder}/cleaned", partition_by="rate_year")
+    write_table(cleaned.hint("rebalance", "rate_year"), f"{folder}/cleaned", partition_by="rate_year")
     write_table(reject_rows(st), f"{folder}/rejects")
     audit = audit_rows(st, passed, spark.read.parquet(f"{folder}/rejects"))
     write_table(audit.coalesce(1), f"{folder}/audit")

@@ -9,7 +9,7 @@ from tidyrates.config import CleaningConfig
 from tidyrates.operators import timeseries
 from tidyrates.plans.stages import OUTLIER_SQL, QuoteStages
 from tidyrates.sources.extract import read_table
-from tidyrates.sources.sinks import export_tsv, read_tsv, run_dir
+from tidyrates.sources.sinks import export_tsv, materialize, run_dir
 
 DEFAULT = CleaningConfig()
 
@@ -24,9 +24,11 @@ def monthly_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = D
 
 
 def _exported(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None) -> DataFrame:
-    """Export ``df`` as tab-separated text and return the export read back with ``df``'s schema."""
-    path = export_tsv(df, f"{run_dir(spark, job, out_dir)}/export")
-    return read_tsv(spark, path, df.schema)
+    """Write ``df`` once, export it from there as tab-separated text, and return the written rows."""
+    folder = run_dir(spark, job, out_dir)
+    report = materialize(spark, df, f"{folder}/report")
+    export_tsv(report, f"{folder}/export")
+    return report
 
 
 def monthly_average_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:

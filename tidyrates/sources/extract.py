@@ -75,10 +75,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema; another stored type or a missing column is an error."""
+    stored = spark.read.parquet(table_path(data_dir, name))
     schema = SCHEMAS.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    if schema is None:
+        return stored
+    types = {field.name: field.dataType for field in stored.schema}
+    wrong = [f"{f.name}: {types[f.name].simpleString() if f.name in types else 'missing'}, not {f.dataType.simpleString()}" for f in schema if types.get(f.name) != f.dataType]
+    if wrong:
+        raise TypeError(f"{name} is not stored as declared: {'; '.join(wrong)}")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,6 +41,17 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "error"
     return path
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; any other trouble with the storage is an error."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` and return a scan of what was written, cutting the lineage."""
     write_table(df, path, partition_by)

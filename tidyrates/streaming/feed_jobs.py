@@ -27,7 +27,7 @@ from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, CleaningConfig
 from tidyrates.operators import feed
 from tidyrates.plans.stages import OUTLIER_SQL, QuoteStages
 from tidyrates.sources.extract import FEED_SCHEMA, read_table
-from tidyrates.sources.sinks import materialize, run_dir, write_table
+from tidyrates.sources.sinks import materialize, run_dir, table_exists, write_table
 
 DEFAULT = CleaningConfig()
 MONTH_KEY = ("source_id", "currency", "rate_year", "month_num")
@@ -51,10 +51,9 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
 def _batch_parts(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All per-batch parts of ``folder`` with their ``batch_id`` (empty when none exist yet)."""
     with_id = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(with_id).parquet(folder)
-    except Exception:
+    if not table_exists(spark, folder):
         return spark.createDataFrame([], with_id)
+    return spark.read.schema(with_id).parquet(folder)
 
 
 class FeedStreams:
@@ -136,9 +135,8 @@ class FeedStreams:
         changed = changed.withColumn("_ym", F.date_format("rate_date", "yyyy-MM")).persist()
         write_table(changed, f"{self.folder}/latest/batch_id={batch_id}", partition_by="_ym", mode="overwrite")
         # Months whose keys changed in this batch, recomputed from the keys known so far in
-        # those months only: the change log is partitioned by month, so the semi-join on the
-        # month prunes it to the touched months.
-        months = changed.select("_ym").distinct()
+        # those months only: the change log is partitioned by month.
+        months = _months(changed)
         latest = self._reduce_latest(upto=batch_id, months=months)
         write_table(feed.monthly_from_latest(latest), f"{self.folder}/monthly/batch_id={batch_id}", mode="overwrite")
         changed.unpersist()
@@ -156,12 +154,12 @@ class FeedStreams:
             query.awaitTermination()
         return query
 
-    def _reduce_latest(self, upto: int | None = None, months: DataFrame | None = None) -> DataFrame:
+    def _reduce_latest(self, upto: int | None = None, months: list[str] | None = None) -> DataFrame:
         parts = _batch_parts(self.spark, f"{self.folder}/latest", _LATEST_LOG_SCHEMA)
         if upto is not None:
             parts = parts.filter(F.col("batch_id") <= upto)
         if months is not None:
-            parts = parts.join(F.broadcast(months), "_ym", "left_semi")  # months of one batch
+            parts = parts.filter(F.col("_ym").isin(months))
         return _last_per_key(parts, list(QUOTE_KEY)).select(*_LATEST_SCHEMA.fieldNames())
 
     # -- continuous merge ------------------------------------------------------------
@@ -171,8 +169,8 @@ class FeedStreams:
         base = cleaned.select(*QUOTE_KEY, *_MERGED_COLUMNS).withColumn("_ym", F.date_format("rate_date", "yyyy-MM"))
         write_table(base, f"{self.folder}/base", partition_by="_ym")
 
-    def merged(self, upto: int | None = None) -> DataFrame:
-        """The merged table after batch ``upto`` (default: everything so far).
+    def merged(self, upto: int | None = None, months: list[str] | None = None) -> DataFrame:
+        """The merged table after batch ``upto`` (default: everything so far), or some of its months.
 
         Each month is read from its newest merged version, or from the base
         table when no batch has touched it yet.
@@ -180,9 +178,13 @@ class FeedStreams:
         parts = _batch_parts(self.spark, f"{self.folder}/merged", _MERGED_LOG_SCHEMA)
         if upto is not None:
             parts = parts.filter(F.col("batch_id") <= upto)
+        if months is not None:
+            parts = parts.filter(F.col("_ym").isin(months))
         newest = parts.groupBy("_ym").agg(F.max("batch_id").alias("batch_id"))  # one row per month
         versioned = parts.join(F.broadcast(newest), ["_ym", "batch_id"], "left_semi").drop("batch_id")
         base = self.spark.read.schema(_MERGED_BASE_SCHEMA).parquet(f"{self.folder}/base")
+        if months is not None:
+            base = base.filter(F.col("_ym").isin(months))
         untouched = base.join(F.broadcast(newest.select("_ym")), "_ym", "left_anti").withColumn(
             "origin", F.lit("history")
         )
@@ -190,9 +192,7 @@ class FeedStreams:
 
     def _merge_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed = changed.withColumn("_ym", F.date_format("rate_date", "yyyy-MM")).persist()
-        months = F.broadcast(changed.select("_ym").distinct())  # months of one batch
-        current = self.merged(upto=batch_id - 1).withColumn("_ym", F.date_format("rate_date", "yyyy-MM"))
-        touched = current.join(months, "_ym", "left_semi").drop("_ym")
+        touched = self.merged(upto=batch_id - 1, months=_months(changed))
         out = feed.merge_step(touched, changed.drop("_ym")).withColumn("_ym", F.date_format("rate_date", "yyyy-MM"))
         write_table(out, f"{self.folder}/merged/batch_id={batch_id}", partition_by="_ym", mode="overwrite")
         changed.unpersist()
@@ -220,6 +220,11 @@ class FeedStreams:
         return _last_per_key(parts, list(MONTH_KEY)).select(*_MONTHLY_SCHEMA.fieldNames())
 
 
+def _months(changed: DataFrame) -> list[str]:
+    """The months a batch touches, as partition values: reads then skip all other months."""
+    return [row["_ym"] for row in changed.select("_ym").distinct().collect()]
+
+
 def _last_per_key(parts: DataFrame, key) -> DataFrame:
     """The row of the greatest batch id per key (each batch holds at most one row per key)."""
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
@@ -383,12 +388,14 @@ FROM cleaned c FULL OUTER JOIN feed_latest l USING (source_id, rate_date, curren
 def append_new_quotes(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Append to the cleaned table the latest feed versions of keys it lacks; returns the appended rows.
 
-    The cleaned table is written first; the new rows are computed against it
-    and written before they are appended, so a repeated run finds nothing new.
+    With ``out_dir``, the target is its ``cleaned_quotes`` table, written by the first
+    run and kept: a repeated run finds nothing new and returns no rows.  Without it,
+    each run has a target of its own.  The new rows are written before they are appended.
     """
     streams, latest, cleaned = _latest_and_cleaned(spark, data_dir, config, out_dir, "append_new_quotes")
-    target_path = f"{streams.folder}/target"
-    write_table(cleaned, target_path, partition_by="rate_year")
+    target_path = f"{(out_dir or streams.folder).rstrip('/')}/cleaned_quotes"
+    if not table_exists(spark, target_path):
+        write_table(cleaned.hint("rebalance", "rate_year"), target_path, partition_by="rate_year")
     target = spark.read.schema(cleaned.schema).parquet(target_path)
     added = materialize(spark, feed.new_keys(target, latest), f"{streams.folder}/appended")
     rows = added.select(
