@@ -175,36 +175,6 @@ def split_by_feed_years(target: DataFrame, latest: DataFrame):
     return touched, untouched
 
 
-def merge_latest(cleaned: DataFrame, latest: DataFrame, key=QUOTE_KEY) -> DataFrame:
-    """Upsert the latest feed versions into the cleaned quotes, one row per key.
-
-    Matched keys take the feed's rates (``feed_update``); new keys are added
-    with a null quote_id and calendar fields from the date (``feed_new``);
-    other rows keep their values (``history``).
-    """
-    key = list(key)
-    cols = ["quote_id", "rate_year", "rate_month", *RATE_COLUMNS]
-    target = cleaned.select(*key, *cols)
-    touched, untouched = split_by_feed_years(target, latest)
-    upd = latest.select(*key, *RATE_COLUMNS).withColumn("_in_feed", F.lit(True))
-    old = touched.withColumn("_in_old", F.lit(True))
-    m = old.join(upd.select(*key, *[F.col(c).alias(f"_new_{c}") for c in RATE_COLUMNS], "_in_feed"), key, "full_outer")
-    in_feed, in_old = F.col("_in_feed").isNotNull(), F.col("_in_old").isNotNull()
-    merged = m.select(
-        *key,
-        "quote_id",
-        F.when(in_old, F.col("rate_year")).otherwise(F.year("rate_date")).cast("int").alias("rate_year"),
-        F.when(in_old, F.col("rate_month")).otherwise(month_name("rate_date")).alias("rate_month"),
-        *[F.when(in_feed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in RATE_COLUMNS],
-        F.when(in_feed & in_old, F.lit("feed_update"))
-        .when(in_feed, F.lit("feed_new"))
-        .otherwise(F.lit("history"))
-        .alias("origin"),
-    )
-    kept = untouched.select(*key, *cols, F.lit("history").alias("origin"))
-    return merged.unionByName(kept)
-
-
 def new_keys(cleaned: DataFrame, latest: DataFrame, key=QUOTE_KEY) -> DataFrame:
     """Latest feed versions whose key the cleaned table does not hold."""
     touched, _ = split_by_feed_years(cleaned.select(*key), latest)
@@ -237,28 +207,32 @@ def monthly_from_latest(latest: DataFrame) -> DataFrame:
     )
 
 
-def merge_step(current: DataFrame, changed: DataFrame, key=QUOTE_KEY) -> DataFrame:
-    """Apply one batch of changed latest versions to merged rows carrying ``origin``.
+def merge_step(current: DataFrame, latest: DataFrame, key=QUOTE_KEY) -> DataFrame:
+    """Upsert feed versions, one per key, into merged rows; all of them carry ``received_at``.
 
-    ``current`` holds merged rows (``origin`` history, feed_update or feed_new)
-    of the months ``changed`` touches.  A key that came from history becomes
-    feed_update; a key first added by the feed stays feed_new; an unseen key
-    is added as feed_new with calendar fields from its date.
+    ``current`` has ``origin`` history (null ``received_at``), feed_update or
+    feed_new.  A key from history takes the feed's rates and becomes
+    feed_update; a key already taken from the feed changes only for a later
+    version; an unseen key is added as feed_new, with a null quote_id and
+    calendar fields from its date.
     """
     key = list(key)
-    new = changed.select(*key, *[F.col(c).alias(f"_new_{c}") for c in RATE_COLUMNS], F.lit(True).alias("_in_feed"))
-    m = current.withColumn("_in_old", F.lit(True)).join(new, key, "full_outer")
-    in_feed, in_old = F.col("_in_feed").isNotNull(), F.col("_in_old").isNotNull()
+    order = ["received_at", "central_rate", "buying_rate", "selling_rate"]
+    new = latest.select(*key, F.struct(*order).alias("_new"))
+    m = current.withColumn("_old", F.struct(*order)).join(new, key, "full_outer")
+    unseen = F.col("_old").isNull()
+    takes = F.col("_new").isNotNull() & (F.col("received_at").isNull() | (F.col("_new") > F.col("_old")))
     return m.select(
         *key,
         "quote_id",
-        F.when(in_old, F.col("rate_year")).otherwise(F.year("rate_date")).cast("int").alias("rate_year"),
-        F.when(in_old, F.col("rate_month")).otherwise(month_name("rate_date")).alias("rate_month"),
-        *[F.when(in_feed, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in RATE_COLUMNS],
-        F.when(~in_feed, F.col("origin"))
-        .when(in_old & (F.col("origin") != F.lit("feed_new")), F.lit("feed_update"))
-        .otherwise(F.lit("feed_new"))
+        F.when(unseen, F.year("rate_date")).otherwise(F.col("rate_year")).cast("int").alias("rate_year"),
+        F.when(unseen, month_name("rate_date")).otherwise(F.col("rate_month")).alias("rate_month"),
+        *[F.when(takes, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in RATE_COLUMNS],
+        F.when(unseen, F.lit("feed_new"))
+        .when(takes & (F.col("origin") == "history"), F.lit("feed_update"))
+        .otherwise(F.col("origin"))
         .alias("origin"),
+        F.when(takes, F.col("_new.received_at")).otherwise(F.col("received_at")).alias("received_at"),
     )
 
 

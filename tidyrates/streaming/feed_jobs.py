@@ -1,36 +1,36 @@
 """Streaming jobs over the quote feed, and the batch queries built on their tables.
 
-Two streaming queries read the feed folder in arrival order, each with its
+Streaming queries read the feed folder in arrival order, each with its
 own checkpoint, so a stopped job resumes where it stopped:
 
 * the validation stream checks each row against the source list and the
   cleaned currencies (static tables) and writes rejected rows and late rows
   per micro-batch.  The late-row watermark of a batch also depends on the
   arrivals of earlier batches; that summary is one row, written per batch.
-* the latest-version stream drops exact repeats and keeps, per key, the latest
-  version and the number of versions in Spark's state store (update mode),
-  writing changed keys per micro-batch.  After each batch it recomputes the
-  monthly means of the months whose keys changed.
-
-Every per-batch write goes to a folder named by the batch id and overwrites
-it, so a batch replayed after a failure rewrites the same output instead of
-adding to it.  Readers reduce the per-batch folders to the final tables.
+* the latest-version stream adds each batch's rows to the distinct accepted rows
+  of the months they fall in, and derives those months' latest versions and
+  monthly means from them.
+* the merge stream puts each batch's latest versions into the cleaned table.
+
+The streams hold no state in memory: what a batch needs from earlier ones is
+read from the stored months it touches, so a correction may come at any time.
+Every batch writes under its own id and a complete write is never repeated, so
+a batch replayed after a failure adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, CleaningConfig
 from tidyrates.operators import feed
 from tidyrates.plans.stages import OUTLIER_SQL, QuoteStages
-from tidyrates.sources.extract import FEED_SCHEMA, read_table
-from tidyrates.sources.sinks import materialize, run_dir, table_exists, write_table
+from tidyrates.sources.extract import FEED_SCHEMA, QUOTE_SCHEMA, read_table
+from tidyrates.sources.sinks import is_complete, materialize, run_dir, table_exists, write_once, write_table
 
 DEFAULT = CleaningConfig()
-MONTH_KEY = ("source_id", "currency", "rate_year", "month_num")
 
 
 def feed_glob(data_dir: str) -> str:
@@ -56,8 +56,53 @@ def _batch_parts(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(with_id).parquet(folder)
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    date = "rate_date" if "rate_date" in rows.columns else F.make_date("rate_year", "month_num", F.lit(1))
+    return rows.withColumn("_ym", F.date_format(date, "yyyy-MM"))
+
+
+class MonthTable:
+    """A table of which every batch rewrites only the months it touches.
+
+    ``rows`` holds each batch's version of its months, ``months`` lists which
+    months a batch wrote.  A month is read from its newest version alone, by
+    folder, so older versions cost a reader nothing.  The list is written
+    last: a version counts only once it is complete, and a batch replayed
+    after a failure sees the table as it was before that batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def versions(self, before: int | None = None) -> dict[str, int]:
+        """The newest batch that wrote each month: one entry per calendar month."""
+        listed = _batch_parts(self.spark, f"{self.path}/months", T.StructType([T.StructField("_ym", T.StringType())]))
+        if before is not None:
+            listed = listed.filter(F.col("batch_id") < before)
+        return {r["_ym"]: r["batch_id"] for r in listed.groupBy("_ym").agg(F.max("batch_id").alias("batch_id")).collect()}
+
+    def read(self, months: list[str] | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those of ``months``, as of the batches up to ``before``."""
+        current = self.versions(before)
+        folders = [f"{self.path}/rows/batch_id={b}/_ym={m}" for m, b in current.items() if months is None or m in months]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the current version of the months they fall in."""
+        named = _with_month(rows.select(*self.schema.fieldNames())).hint("rebalance", "_ym")
+        write_once(named, f"{self.path}/rows/batch_id={batch_id}", partition_by="_ym")
+        written = self.spark.read.schema("_ym string").parquet(f"{self.path}/rows/batch_id={batch_id}")
+        write_once(written.distinct().coalesce(1), f"{self.path}/months/batch_id={batch_id}")
+
+
 class FeedStreams:
-    """The feed's streaming queries and the tables they maintain under ``folder``."""
+    """The feed's streaming queries and the tables they maintain under ``folder``.
+
+    All progress lies under ``folder``: streams made again with the same
+    folder resume where the last run stopped.
+    """
 
     def __init__(self, spark: SparkSession, feed_path: str, sources: DataFrame, currencies: DataFrame,
                  folder: str, delay_days: int = 10, files_per_batch: int = 1):
@@ -68,53 +113,60 @@ class FeedStreams:
         self.folder = folder.rstrip("/")
         self.delay_days = delay_days
         self.files_per_batch = files_per_batch
+        self._accepted = MonthTable(spark, f"{self.folder}/accepted", _ACCEPTED_SCHEMA)
+        self._latest = MonthTable(spark, f"{self.folder}/latest", _LATEST_SCHEMA)
+        self._monthly = MonthTable(spark, f"{self.folder}/monthly", _MONTHLY_SCHEMA)
+        self._merged = MonthTable(spark, f"{self.folder}/merged", _MERGED_SCHEMA)
 
     @classmethod
     def for_folder(cls, spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT,
                    out_dir: str | None = None, job: str = "feed") -> "FeedStreams":
         """Streams over a data folder's feed, validated against its sources and cleaned currencies.
 
-        The cleaned currencies are computed once and written, so the static
-        side of the stream join is a small table, not the cleaning plan.
+        With ``out_dir``, progress and tables are kept in its ``feed`` folder,
+        which all feed jobs share; without it, each call starts anew.  The
+        cleaned currencies are computed once and written, so the static side
+        of the stream join is a small table, not the cleaning plan.
         """
-        folder = run_dir(spark, job, out_dir)
+        folder = f"{out_dir.rstrip('/')}/feed" if out_dir else run_dir(spark, job)
         # Outlier repair changes values but drops no row, so the prepared rows carry
         # exactly the cleaned currencies.
-        prepared = QuoteStages.from_folder(spark, data_dir, config).prepared
-        currencies = materialize(spark, feed.known_currencies(prepared), f"{folder}/known_currencies")
+        known = f"{folder}/known_currencies"
+        if not is_complete(spark, known):
+            write_once(feed.known_currencies(QuoteStages.from_folder(spark, data_dir, config).prepared), known)
         sources = read_table(spark, data_dir, "rate_sources").select("source_id")
-        return cls(spark, feed_glob(data_dir), sources, currencies, folder)
+        return cls(spark, feed_glob(data_dir), sources, spark.read.schema("currency string").parquet(known), folder)
+
+    def _run(self, stream: DataFrame, batch_job, name: str, available_now: bool):
+        """Start (or resume) a stream; with ``available_now`` it stops when caught up."""
+        writer = stream.writeStream.foreachBatch(batch_job).option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+        return query
 
     # -- validation stream --------------------------------------------------------
 
     def _validate_batch(self, batch: DataFrame, batch_id: int) -> None:
         checked = feed.with_reject_reason(batch, self.sources, self.currencies).persist()
-        write_table(feed.rejected(checked), f"{self.folder}/quarantine/batch_id={batch_id}", mode="overwrite")
+        write_once(feed.rejected(checked), f"{self.folder}/quarantine/batch_id={batch_id}")
         acc = feed.accepted(checked)
         states = _batch_parts(self.spark, f"{self.folder}/watermark", _STATE_SCHEMA)
         prior_ids = states.filter(F.col("batch_id") < batch_id)
         last_id = prior_ids.agg(F.max("batch_id")).collect()[0][0]  # a scalar
         prior = prior_ids.filter(F.col("batch_id") == last_id).drop("batch_id") if last_id is not None else None
-        late = feed.late_rows(acc, self.delay_days, prior)
-        write_table(late, f"{self.folder}/late/batch_id={batch_id}", mode="overwrite")
+        write_once(feed.late_rows(acc, self.delay_days, prior), f"{self.folder}/late/batch_id={batch_id}")
         state = feed.watermark_state(acc)
         if prior is not None:
             state = feed.merge_watermark_state(prior, state)
-        write_table(state.coalesce(1), f"{self.folder}/watermark/batch_id={batch_id}", mode="overwrite")
+        write_once(state.coalesce(1), f"{self.folder}/watermark/batch_id={batch_id}")
         checked.unpersist()
 
     def run_validation(self, available_now: bool = True):
-        """Start (or resume) the validation stream; with ``available_now`` it stops when caught up."""
+        """Sort out rejected rows and find late ones."""
         stream = read_feed_stream(self.spark, self.feed_path, self.files_per_batch)
-        writer = (
-            stream.writeStream.foreachBatch(self._validate_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/validation")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
+        return self._run(stream, self._validate_batch, "validation", available_now)
 
     def quarantine(self) -> DataFrame:
         parts = _batch_parts(self.spark, f"{self.folder}/quarantine", _REJECT_SCHEMA)
@@ -123,112 +175,64 @@ class FeedStreams:
     def late(self) -> DataFrame:
         return _batch_parts(self.spark, f"{self.folder}/late", _LATE_SCHEMA).drop("batch_id")
 
-    # -- latest-version stream ------------------------------------------------------
+    # -- latest versions ------------------------------------------------------------
 
-    def latest_stream(self) -> DataFrame:
-        """Streaming aggregate of the latest version per key (state kept in the state store)."""
+    def _accepted_stream(self) -> DataFrame:
         stream = read_feed_stream(self.spark, self.feed_path, self.files_per_batch)
-        acc = feed.accepted(feed.with_reject_reason(stream, self.sources, self.currencies))
-        return feed.latest_versions(acc)
-
-    def _latest_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("_ym", F.date_format("rate_date", "yyyy-MM")).persist()
-        write_table(changed, f"{self.folder}/latest/batch_id={batch_id}", partition_by="_ym", mode="overwrite")
-        # Months whose keys changed in this batch, recomputed from the keys known so far in
-        # those months only: the change log is partitioned by month.
-        months = _months(changed)
-        latest = self._reduce_latest(upto=batch_id, months=months)
-        write_table(feed.monthly_from_latest(latest), f"{self.folder}/monthly/batch_id={batch_id}", mode="overwrite")
-        changed.unpersist()
+        return feed.accepted(feed.with_reject_reason(stream, self.sources, self.currencies))
+
+    def _latest_batch(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        months = _months(rows)
+        if months:
+            known = self._accepted.read(months, before=batch_id)
+            self._accepted.write(known.unionByName(rows).distinct(), batch_id)
+            versions = self._accepted.read(months, before=batch_id + 1)
+            self._latest.write(feed.latest_versions(versions), batch_id)
+            latest = self._latest.read(months, before=batch_id + 1)
+            self._monthly.write(feed.monthly_from_latest(latest), batch_id)
+        rows.unpersist()
 
     def run_latest(self, available_now: bool = True):
-        """Start (or resume) the latest-version stream."""
-        writer = (
-            self.latest_stream().writeStream.outputMode("update")
-            .foreachBatch(self._latest_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/latest")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
-
-    def _reduce_latest(self, upto: int | None = None, months: list[str] | None = None) -> DataFrame:
-        parts = _batch_parts(self.spark, f"{self.folder}/latest", _LATEST_LOG_SCHEMA)
-        if upto is not None:
-            parts = parts.filter(F.col("batch_id") <= upto)
-        if months is not None:
-            parts = parts.filter(F.col("_ym").isin(months))
-        return _last_per_key(parts, list(QUOTE_KEY)).select(*_LATEST_SCHEMA.fieldNames())
-
-    # -- continuous merge ------------------------------------------------------------
-
-    def write_base(self, cleaned: DataFrame) -> None:
-        """Write the merge target once: the cleaned rows, partitioned by month of the date."""
-        base = cleaned.select(*QUOTE_KEY, *_MERGED_COLUMNS).withColumn("_ym", F.date_format("rate_date", "yyyy-MM"))
-        write_table(base, f"{self.folder}/base", partition_by="_ym")
-
-    def merged(self, upto: int | None = None, months: list[str] | None = None) -> DataFrame:
-        """The merged table after batch ``upto`` (default: everything so far), or some of its months.
-
-        Each month is read from its newest merged version, or from the base
-        table when no batch has touched it yet.
-        """
-        parts = _batch_parts(self.spark, f"{self.folder}/merged", _MERGED_LOG_SCHEMA)
-        if upto is not None:
-            parts = parts.filter(F.col("batch_id") <= upto)
-        if months is not None:
-            parts = parts.filter(F.col("_ym").isin(months))
-        newest = parts.groupBy("_ym").agg(F.max("batch_id").alias("batch_id"))  # one row per month
-        versioned = parts.join(F.broadcast(newest), ["_ym", "batch_id"], "left_semi").drop("batch_id")
-        base = self.spark.read.schema(_MERGED_BASE_SCHEMA).parquet(f"{self.folder}/base")
-        if months is not None:
-            base = base.filter(F.col("_ym").isin(months))
-        untouched = base.join(F.broadcast(newest.select("_ym")), "_ym", "left_anti").withColumn(
-            "origin", F.lit("history")
-        )
-        return versioned.unionByName(untouched).select(*QUOTE_KEY, *_MERGED_COLUMNS, "origin")
-
-    def _merge_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("_ym", F.date_format("rate_date", "yyyy-MM")).persist()
-        touched = self.merged(upto=batch_id - 1, months=_months(changed))
-        out = feed.merge_step(touched, changed.drop("_ym")).withColumn("_ym", F.date_format("rate_date", "yyyy-MM"))
-        write_table(out, f"{self.folder}/merged/batch_id={batch_id}", partition_by="_ym", mode="overwrite")
-        changed.unpersist()
-
-    def run_merge(self, available_now: bool = True):
-        """Start (or resume) the stream that merges each batch of changed keys into the table."""
-        writer = (
-            self.latest_stream().writeStream.outputMode("update")
-            .foreachBatch(self._merge_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/merge")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
+        """Keep every distinct accepted row and, from those, the latest version per key."""
+        return self._run(self._accepted_stream(), self._latest_batch, "latest", available_now)
 
     def latest(self) -> DataFrame:
         """The latest version per key, after everything streamed so far."""
-        return self._reduce_latest()
+        return self._latest.read()
 
     def monthly(self) -> DataFrame:
         """Monthly means per series over the latest versions, after everything streamed so far."""
-        parts = _batch_parts(self.spark, f"{self.folder}/monthly", _MONTHLY_SCHEMA)
-        return _last_per_key(parts, list(MONTH_KEY)).select(*_MONTHLY_SCHEMA.fieldNames())
+        return self._monthly.read()
+
+    # -- continuous merge ------------------------------------------------------------
 
+    def write_base(self, cleaned: DataFrame) -> None:
+        """Write the merge target from the cleaned rows, unless an earlier run has done so."""
+        if not self._merged.versions():
+            history = cleaned.withColumns({"origin": F.lit("history"), "received_at": F.lit(None).cast("timestamp")})
+            self._merged.write(history, -1)
+
+    def merged(self) -> DataFrame:
+        """The merged table after everything streamed so far."""
+        return self._merged.read().drop("received_at")
+
+    def _merge_batch(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        months = _months(rows)
+        if months:
+            touched = self._merged.read(months, before=batch_id)
+            self._merged.write(feed.merge_step(touched, feed.latest_versions(rows)), batch_id)
+        rows.unpersist()
 
-def _months(changed: DataFrame) -> list[str]:
-    """The months a batch touches, as partition values: reads then skip all other months."""
-    return [row["_ym"] for row in changed.select("_ym").distinct().collect()]
+    def run_merge(self, available_now: bool = True):
+        """Merge each batch into the months of the table that it touches."""
+        return self._run(self._accepted_stream(), self._merge_batch, "merge", available_now)
 
 
-def _last_per_key(parts: DataFrame, key) -> DataFrame:
-    """The row of the greatest batch id per key (each batch holds at most one row per key)."""
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return parts.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+def _months(rows: DataFrame) -> list[str]:
+    """The months that rows fall in: at most one value per calendar month."""
+    return [row["_ym"] for row in _with_month(rows).select("_ym").distinct().collect()]
 
 
 _REJECT_SCHEMA = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
@@ -247,6 +251,7 @@ _STATE_SCHEMA = T.StructType(
 )
 _RATE = T.DecimalType(18, 4)
 _AVG = T.DecimalType(38, 6)
+_ACCEPTED_SCHEMA = T.StructType([FEED_SCHEMA[c] for c in feed.FEED_COLUMNS])
 _LATEST_SCHEMA = T.StructType(
     [
         T.StructField("source_id", T.LongType()), T.StructField("rate_date", T.DateType()),
@@ -255,18 +260,16 @@ _LATEST_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()), T.StructField("versions", T.LongType()),
     ]
 )
-_LATEST_LOG_SCHEMA = T.StructType(list(_LATEST_SCHEMA.fields) + [T.StructField("_ym", T.StringType())])
-_MERGED_COLUMNS = ("quote_id", "rate_year", "rate_month", *RATE_COLUMNS)
-_MERGED_FIELDS = [
-    T.StructField("source_id", T.LongType()), T.StructField("rate_date", T.DateType()),
-    T.StructField("currency", T.StringType()), T.StructField("quote_id", T.LongType()),
-    T.StructField("rate_year", T.IntegerType()), T.StructField("rate_month", T.StringType()),
-    *[T.StructField(c, _RATE) for c in RATE_COLUMNS],
-]
-_MERGED_BASE_SCHEMA = T.StructType(_MERGED_FIELDS + [T.StructField("_ym", T.StringType())])
-_MERGED_LOG_SCHEMA = T.StructType(
-    _MERGED_FIELDS + [T.StructField("origin", T.StringType()), T.StructField("_ym", T.StringType())]
+_MERGED_SCHEMA = T.StructType(
+    [
+        T.StructField("source_id", T.LongType()), T.StructField("rate_date", T.DateType()),
+        T.StructField("currency", T.StringType()), T.StructField("quote_id", T.LongType()),
+        T.StructField("rate_year", T.IntegerType()), T.StructField("rate_month", T.StringType()),
+        *[T.StructField(c, _RATE) for c in RATE_COLUMNS], T.StructField("origin", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
 )
+_TARGET_SCHEMA = T.StructType([T.StructField("rate_year", T.IntegerType()) if f.name == "rate_year" else f for f in QUOTE_SCHEMA])
 _MONTHLY_SCHEMA = T.StructType(
     [
         T.StructField("source_id", T.LongType()), T.StructField("currency", T.StringType()),
@@ -362,10 +365,10 @@ def _latest_and_cleaned(spark, data_dir, config, out_dir, job):
 def merge_feed_into_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the cleaned quotes continuously, one micro-batch at a time.
 
-    The cleaned rows are written once as the merge target; each batch of
-    changed keys rewrites only the months it touches, as a new version keyed
-    by batch id, so a replayed batch rewrites the same version and a restart
-    resumes from the stream's checkpoint.  Returns the merged table.
+    The cleaned rows are written once as the merge target; each batch rewrites
+    only the months it touches.  With ``out_dir`` the table and the stream's
+    progress are kept there, and the next run merges only what has arrived
+    since.  Returns the merged table.
     """
     streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "merge_feed_into_rates")
     streams.write_base(QuoteStages.from_folder(spark, data_dir, config).cleaned)
@@ -392,17 +395,20 @@ def append_new_quotes(spark: SparkSession, data_dir: str, config: CleaningConfig
     run and kept: a repeated run finds nothing new and returns no rows.  Without it,
     each run has a target of its own.  The new rows are written before they are appended.
     """
-    streams, latest, cleaned = _latest_and_cleaned(spark, data_dir, config, out_dir, "append_new_quotes")
+    streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "append_new_quotes")
+    streams.run_latest()
+    latest = streams.latest()
     target_path = f"{(out_dir or streams.folder).rstrip('/')}/cleaned_quotes"
     if not table_exists(spark, target_path):
+        cleaned = QuoteStages.from_folder(spark, data_dir, config).cleaned
         write_table(cleaned.hint("rebalance", "rate_year"), target_path, partition_by="rate_year")
-    target = spark.read.schema(cleaned.schema).parquet(target_path)
-    added = materialize(spark, feed.new_keys(target, latest), f"{streams.folder}/appended")
+    target = spark.read.schema(_TARGET_SCHEMA).parquet(target_path)
+    added = materialize(spark, feed.new_keys(target, latest), f"{run_dir(spark, 'appended', out_dir)}/rows")
     rows = added.select(
         "source_id", "rate_date", "currency", F.lit(None).cast("bigint").alias("quote_id"),
         F.year("rate_date").alias("rate_year"), F.date_format("rate_date", "MMMM").alias("rate_month"),
         *RATE_COLUMNS, F.lit(None).cast("timestamp").alias("captured_at"),
-    ).select(*cleaned.columns)
+    ).select(*_TARGET_SCHEMA.fieldNames())
     rows.write.mode("append").partitionBy("rate_year").parquet(target_path)
     return added
 
