@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("rate_quotes", "rate_feed", "rate_sources", "quote_reviews")
+TABLES = ("rate_quotes", "rate_feed", "rate_sources", "quote_reviews", "panel_quotes", "panel_sources")
 
 
 def duckdb_rows(data_dir: str, sql: str):

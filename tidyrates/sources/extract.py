@@ -62,11 +62,31 @@ REVIEW_SCHEMA = T.StructType(
     ]
 )
 
+PANEL_QUOTE_SCHEMA = T.StructType(
+    [
+        T.StructField("panel_quote_id", T.LongType()),
+        T.StructField("source_id", T.LongType()),
+        T.StructField("rate_date", T.DateType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("central_rate", RATE),
+    ]
+)
+
+PANEL_SOURCE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_id", T.LongType()),
+        T.StructField("source_name", T.StringType()),
+        T.StructField("local_unit", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "rate_quotes": QUOTE_SCHEMA,
     "rate_feed": FEED_SCHEMA,
     "rate_sources": SOURCE_SCHEMA,
     "quote_reviews": REVIEW_SCHEMA,
+    "panel_quotes": PANEL_QUOTE_SCHEMA,
+    "panel_sources": PANEL_SOURCE_SCHEMA,
 }
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, CleaningConfig
-from tidyrates.operators import feed
+from tidyrates.operators import comparison, feed
 from tidyrates.plans.stages import OUTLIER_SQL, QuoteStages
 from tidyrates.sources.extract import FEED_SCHEMA, QUOTE_SCHEMA, read_table
 from tidyrates.sources.sinks import is_complete, materialize, run_dir, table_exists, write_once, write_table
@@ -355,13 +355,6 @@ FROM feed_accepted a JOIN wm w USING (received_at)
 WHERE a.rate_date < w.watermark_date - INTERVAL 10 DAY"""
 
 
-def _latest_and_cleaned(spark, data_dir, config, out_dir, job):
-    streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, job)
-    streams.run_latest()
-    cleaned = QuoteStages.from_folder(spark, data_dir, config).cleaned
-    return streams, streams.latest(), cleaned
-
-
 def merge_feed_into_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the cleaned quotes continuously, one micro-batch at a time.
 
@@ -418,10 +411,36 @@ SELECT l.source_id, l.rate_date, l.currency, l.buying_rate, l.central_rate, l.se
 FROM feed_latest l ANTI JOIN cleaned c USING (source_id, rate_date, currency)"""
 
 
+def rate_version_history(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Every version of each quote from extract and feed, with the span in which it was the known one; written as a table."""
+    stages = QuoteStages.from_folder(spark, data_dir, config)
+    checked = feed.with_reject_reason(read_table(spark, data_dir, "rate_feed"), read_table(spark, data_dir, "rate_sources"),
+                                      feed.known_currencies(stages.prepared))
+    columns = [*QUOTE_KEY, *RATE_COLUMNS]
+    history = stages.labelled.filter("captured_at is not null").select(*columns, F.col("captured_at").alias("known_since"))
+    rows = history.unionByName(feed.accepted(checked).select(*columns, F.col("received_at").alias("known_since")))
+    return materialize(spark, comparison.version_history(rows), f"{run_dir(spark, 'rate_version_history', out_dir)}/versions")
+
+
+RATE_VERSION_HISTORY_SQL = OUTLIER_SQL + _feed_ctes() + """,
+known AS (
+  SELECT source_id, rate_date, currency, t, max({'c': central_rate, 'b': buying_rate, 's': selling_rate}) AS r
+  FROM (SELECT source_id, rate_date, currency, buying_rate, central_rate, selling_rate, captured_at AS t FROM labelled
+        WHERE captured_at IS NOT NULL
+        UNION ALL SELECT source_id, rate_date, currency, buying_rate, central_rate, selling_rate, received_at FROM feed_accepted) a
+  GROUP BY ALL
+),
+changed AS (SELECT * FROM known QUALIFY r IS DISTINCT FROM lag(r) OVER (PARTITION BY source_id, rate_date, currency ORDER BY t))
+SELECT source_id, rate_date, currency, CAST(row_number() OVER w AS INTEGER) AS version, r.b AS buying_rate, r.c AS central_rate,
+       r.s AS selling_rate, t AS valid_from, lead(t) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY source_id, rate_date, currency ORDER BY t)"""
+
+
 def feed_restatements(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Cleaned quotes that the streamed feed restates with different rates."""
-    _, latest, cleaned = _latest_and_cleaned(spark, data_dir, config, out_dir, "feed_restatements")
-    return feed.restatements(cleaned, latest)
+    streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "feed_restatements")
+    streams.run_latest()
+    return feed.restatements(QuoteStages.from_folder(spark, data_dir, config).cleaned, streams.latest())
 
 
 FEED_RESTATEMENTS_SQL = OUTLIER_SQL + _feed_ctes() + """
