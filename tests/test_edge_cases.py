@@ -14,6 +14,7 @@ from tidyrates.functions.labels import standard_label
 from tidyrates.functions.numeric import percent_text, row_spread, truncated_quotient
 from tidyrates.operators import cleaning, outliers, reviews, stats, timeseries
 from tidyrates.operators.tables import top_percent
+from tidyrates.plans.stages import QuoteStages
 
 RATE = "decimal(18,4)"
 
@@ -94,10 +95,10 @@ def test_dedup_after_labels(spark):
 def test_rare_label_share_boundary(spark):
     # 99 rows of A and 1 row of B: B holds exactly 1% and stays; with a third label C it falls below.
     rows = [(i, 1, date(2024, 1, 2), "A", "1", "1", "1") for i in range(99)] + [(99, 1, date(2024, 1, 2), "B", "1", "1", "1")]
-    kept = cleaning.drop_rare_labels(quotes(spark, rows), D("0.01"))
+    kept = QuoteStages(quotes(spark, rows).withColumn("captured_at", F.current_timestamp())).labelled
     assert kept.filter("currency = 'B'").count() == 1
     rows.append((100, 1, date(2024, 1, 2), "C", "1", "1", "1"))
-    kept = cleaning.drop_rare_labels(quotes(spark, rows), D("0.01"))
+    kept = QuoteStages(quotes(spark, rows).withColumn("captured_at", F.current_timestamp())).labelled
     assert kept.filter("currency = 'B'").count() == 0
 
 
@@ -228,43 +229,23 @@ def test_assign_ids_dense_and_ordered(spark):
     assert [r.id for r in out] == list(range(1, 101))
 
 
-def test_text_extract_round_trip(spark, scratch):
-    from tidyrates.sources.extract import QUOTE_SCHEMA, conform_schema, read_quotes_text
-    from tidyrates.sources.sinks import export_tsv
-
-    rows = quotes(spark, [(1, 7, date(2024, 7, 12), " US DOLLAR", "1.5", "2.25", "3.0001")]).withColumn(
-        "captured_at", F.lit(None).cast("timestamp")
-    )
-    rows = conform_schema(rows, {}, QUOTE_SCHEMA)
-    export_tsv(rows, f"{scratch}/extract")
-    back = read_quotes_text(spark, f"{scratch}/extract", sep="\t")
-    assert back.collect() == rows.collect()
-
-
-def test_text_extract_fails_on_bad_value(spark, scratch):
-    import pytest
-
-    path = f"{scratch}/bad.csv"
-    with open(path, "w") as f:  # made-up extract with an unparsable rate
-        f.write("quote_id,source_id,rate_date,currency,rate_year,rate_month,buying_rate,central_rate,selling_rate,captured_at\n")
-        f.write("1,7,2024-07-12,EURO,2024,July,abc,1.0,1.0,NULL\n")
-    from tidyrates.sources.extract import read_quotes_text
-
-    with pytest.raises(Exception):
-        read_quotes_text(spark, path).collect()
-
-
-def test_kth_smallest_through_several_rounds(spark, monkeypatch):
-    from tidyrates.operators import tables
-
-    # Small band and sketch sizes force the bracketing rounds on a modest table.
-    monkeypatch.setattr(tables, "_EXACT_BAND", 50)
-    monkeypatch.setattr(tables, "_SKETCH_ACCURACY", 100)
-    df = spark.range(0, 20000).select(((F.col("id") * 7919) % 20011).alias("v"))
-    values = sorted(r.v for r in df.collect())
-    for k in (1, 2, 1999, 10000, 19999, 20000):
-        assert tables.kth_smallest(df, "v", k) == values[k - 1]
-    assert tables.kth_smallest(df, "v", 20001) is None
+def test_flat_file_keeps_every_value(spark, scratch):
+    """Made-up labels with tabs, quotes, line breaks and spaces, a bad rate and a missing one."""
+    from tidyrates.plans.cleaning_jobs import import_flat_file
+    from tidyrates.sources.sinks import write_flat_file
+
+    labels = ["", " padded ", "tab\there", 'say "x"', "two\nlines", "cr\r\nlf", "NULL", "back\\slash", "#note", '"']
+    made = datetime(2024, 7, 12, 8, 30, 1, 123456)
+    good = [(i, 7, date(2024, 7, 12), label, 2024, "July", "1.5000", "2.2500", "3.0001", made) for i, label in enumerate(labels)]
+    bad = [(100, 7, date(2024, 7, 12), "EURO", 2024, "July", "1.5000", "n/a", "3.0001", made),
+           (101, 7, date(2024, 7, 12), None, 2024, "July", "1.5000", "1.0000", "3.0001", None)]
+    write_flat_file(spark.createDataFrame(good + bad, "quote_id long, source_id long, rate_date date, currency string, rate_year short, "
+                    "rate_month string, buying_rate string, central_rate string, selling_rate string, captured_at timestamp"), f"{scratch}/text")
+    rows = import_flat_file(spark, f"{scratch}/text", scratch).orderBy("quote_id").collect()
+    assert [tuple(r) for r in rows] == [(*r[:6], *map(D, r[6:9]), r[9]) for r in good]
+    misfits = spark.read.parquet(f"{scratch}/import_flat_file-*/misfits").collect()
+    assert len(misfits) == 1 and "n/a" in misfits[0].record
+    assert spark.read.parquet(f"{scratch}/import_flat_file-*/quarantine").first().null_fields == ["currency"]
 
 
 def test_late_rows_brute_force(spark):

@@ -66,5 +66,10 @@ class CleaningConfig:
     )
     max_repair_rounds: int = 10
 
+    def __post_init__(self):
+        # At most 1 / share labels or years are kept; they are broadcast, so the share bounds their number.
+        if min(self.min_label_share, self.min_year_share) < Decimal("0.0001"):
+            raise ValueError("minimum shares must be at least 0.0001")
+
     def fallback_for(self, column: str) -> str:
         return dict(self.edge_fallback).get(column, column)

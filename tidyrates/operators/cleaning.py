@@ -18,9 +18,6 @@ from tidyrates.config import QUOTE_KEY
 from tidyrates.functions.calendar import month_name
 from tidyrates.functions.labels import standard_label
 
-# Above this many kept groups the kept-set is joined without a broadcast hint.
-_MAX_BROADCAST_GROUPS = 100_000
-
 
 def drop_invalid_dates(
     df: DataFrame, as_of: date, weekdays=(1,), date_col: str = "rate_date"
@@ -66,29 +63,11 @@ def kept_from_counts(counts: DataFrame, name: str, n: str, min_share: Decimal) -
     )
 
 
-def _bounded(kept: DataFrame, min_share: Decimal) -> DataFrame:
-    """Broadcast the kept-set when its proven size bound, 1 / min_share, is small."""
-    if min_share > 0 and 1 / Decimal(min_share) <= _MAX_BROADCAST_GROUPS:
-        return F.broadcast(kept)
-    return kept
-
-
-def bounded(kept: DataFrame, min_share: Decimal) -> DataFrame:
-    """A kept-set from :func:`kept_groups`, broadcast when its size bound is small."""
-    return _bounded(kept, min_share)
-
-
-def drop_rare_labels(df: DataFrame, min_share: Decimal = Decimal("0.01"), col: str = "currency") -> DataFrame:
-    """Remove rows whose label holds less than ``min_share`` of all rows of ``df``."""
-    kept = kept_groups(df, F.col(col), col, min_share)
-    return df.join(_bounded(kept, min_share), on=col, how="left_semi")
-
-
 def rare_label_flags(df: DataFrame, min_share: Decimal = Decimal("0.01"), col: str = "currency") -> DataFrame:
     """The labels of ``df`` with ``kept`` telling whether each survives the rare-label rule."""
     kept = kept_groups(df, F.col(col), col, min_share).withColumn("kept", F.lit(True))
     labels = df.select(col).distinct()
-    return labels.join(_bounded(kept, min_share), on=col, how="left").select(
+    return labels.join(F.broadcast(kept), on=col, how="left").select(
         col, F.coalesce("kept", F.lit(False)).alias("kept")
     )
 
@@ -154,9 +133,3 @@ def repair_calendar(df: DataFrame, date_col: str = "rate_date", year_col: str =
             month_col: F.when(bad, month_name(d)).otherwise(F.col(month_col)),
         }
     )
-
-
-def drop_sparse_years(df: DataFrame, min_share: Decimal = Decimal("0.01"), date_col: str = "rate_date") -> DataFrame:
-    """Remove rows whose calendar year holds less than ``min_share`` of all rows."""
-    kept = kept_groups(df, F.year(date_col), "_year", min_share)
-    return df.join(_bounded(kept, min_share), F.year(date_col) == F.col("_year"), "left_semi")

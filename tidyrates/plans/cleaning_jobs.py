@@ -14,7 +14,8 @@ from tidyrates.config import QUOTE_COLUMNS, RATE_COLUMNS, CleaningConfig
 from tidyrates.operators import cleaning, outliers
 from tidyrates.plans.stages import OUTLIER_SQL, STAGES_SQL, QuoteStages
 from tidyrates.sources.extract import column_metadata as schema_rows
-from tidyrates.sources.extract import table_path
+from tidyrates.sources.extract import loaded_rows, read_flat_file, table_path
+from tidyrates.sources.extract import null_rows as extract_null_rows
 from tidyrates.sources.sinks import materialize, run_dir, write_table
 
 DEFAULT = CleaningConfig()
@@ -39,6 +40,21 @@ def load_rate_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
 LOAD_RATE_EXTRACT_SQL = STAGES_SQL + f"\nSELECT {_COLS} FROM loaded"
 
 
+def import_flat_file(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Import a tab-separated extract as ``rate_quotes.parquet`` and return its rows.
+
+    Records with a value that does not fit its column's type go to
+    ``misfits`` with their original text, records missing a required field to
+    ``quarantine``.  The output folder can then be cleaned like any data folder.
+    """
+    folder = run_dir(spark, "import_flat_file", out_dir)
+    records = materialize(spark, read_flat_file(spark, path), f"{folder}/records")
+    write_table(records.filter("record is not null").select("record"), f"{folder}/misfits")
+    fitting = records.filter("record is null").drop("record")
+    write_table(extract_null_rows(fitting), f"{folder}/quarantine")
+    return materialize(spark, loaded_rows(fitting), table_path(folder, "rate_quotes"))
+
+
 def column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's columns as stored: position, name, type and nullability."""
     return schema_rows(spark, spark.read.parquet(table_path(data_dir, "rate_quotes")))
@@ -132,15 +148,21 @@ def run_cleaning(spark: SparkSession, data_dir: str, config: CleaningConfig = DE
     folder = run_dir(spark, "clean_rates", out_dir)
     write_table(st.quarantined, f"{folder}/quarantine")
     st.pin("keyed", materialize(spark, st.keyed, f"{folder}/keyed"))
-    passed = materialize(spark, st.outlier_pass, f"{folder}/outlier_pass")
-    cleaned = passed.select(*QUOTE_COLUMNS)
-    write_table(cleaned.hint("rebalance", "rate_year"), f"{folder}/cleaned", partition_by="rate_year")
+    passed = write_repaired(spark, st, folder)
     write_table(reject_rows(st), f"{folder}/rejects")
     audit = audit_rows(st, passed, spark.read.parquet(f"{folder}/rejects"))
     write_table(audit.coalesce(1), f"{folder}/audit")
     return {k: f"{folder}/{k}" for k in ("quarantine", "cleaned", "rejects", "audit", "outlier_pass", "keyed")}
 
 
+def write_repaired(spark: SparkSession, st: QuoteStages, folder: str) -> DataFrame:
+    """Write the prepared rows with repaired outliers as ``cleaned``; returns them with their flags and old rates."""
+    passed = materialize(spark, st.outlier_pass, f"{folder}/outlier_pass")
+    cleaned = passed.select(*QUOTE_COLUMNS)
+    write_table(cleaned.hint("rebalance", "rate_year"), f"{folder}/cleaned", partition_by="rate_year")
+    return passed
+
+
 def clean_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """The cleaned quote table: run the whole job, write its tables, read the cleaned one back."""
     paths = run_cleaning(spark, data_dir, config, out_dir)
@@ -279,10 +301,10 @@ SELECT quote_id, source_id, currency, rate_date, rate_year, buying_rate, central
 FROM flagged WHERE is_outlier"""
 
 
-def repair_outliers(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT) -> DataFrame:
-    """Flagged quotes with their rates before and after the neighbour-mean repair."""
-    passed = _stages(spark, data_dir, config).outlier_pass.filter(F.col("is_outlier"))
-    return passed.select(
+def repair_outliers(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned table with flagged quotes repaired; returns those quotes' rates before and after."""
+    passed = write_repaired(spark, _stages(spark, data_dir, config), run_dir(spark, "repair_outliers", out_dir))
+    return passed.filter(F.col("is_outlier")).select(
         "quote_id", "source_id", "currency", "rate_date",
         *[f"old_{c}" for c in RATE_COLUMNS], *RATE_COLUMNS,
     )

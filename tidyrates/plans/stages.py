@@ -12,8 +12,7 @@
 * cleaned: outliers repaired with the mean of their neighbours.
 
 Shuffles: the label and year shares are small aggregates; deduplication
-aggregates the lowest quote_id per key (combined map-side) and joins it back
-on the key; the prepared rows are then hash-partitioned by series, and
+shuffles rows on the key, each map task sending only its first row per key; the prepared rows are then hash-partitioned by series, and
 fences, neighbours, monthly means and per-series reports add no exchange on
 other keys (the fence aggregate reads a column-pruned copy of that shuffle).
 """
@@ -63,7 +62,7 @@ class QuoteStages:
     def kept_labels(self) -> DataFrame:
         """Standard labels holding at least the minimum share of dated rows (a bounded set)."""
         kept = cleaning.kept_groups(self.standardized, F.col("currency"), "currency", self.config.min_label_share)
-        return cleaning.bounded(kept, self.config.min_label_share)
+        return F.broadcast(kept)
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -86,7 +85,7 @@ class QuoteStages:
 
     @cached_property
     def unique(self) -> DataFrame:
-        return self.keyed.filter(F.col("quote_id") == F.col("kept_quote_id")).select(*QUOTE_COLUMNS)
+        return cleaning.first_per_key(self.labelled)
 
     @cached_property
     def duplicates(self) -> DataFrame:
@@ -106,7 +105,7 @@ class QuoteStages:
         """
         counts = self.key_firsts.groupBy(F.year("rate_date").alias("_year")).agg(F.count(F.lit(1)).alias("_n"))
         kept = cleaning.kept_from_counts(counts, "_year", "_n", self.config.min_year_share)
-        return cleaning.bounded(kept, self.config.min_year_share)
+        return F.broadcast(kept)
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -120,12 +119,13 @@ class QuoteStages:
     def pin(self, name: str, df: DataFrame) -> "QuoteStages":
         """Use ``df`` (for instance a written and re-read table) as stage ``name``.
 
-        Pinning ``keyed`` also derives the per-key minima from it, so later
-        stages read the pinned table instead of the extract.
+        Pinning ``keyed`` also derives the unique rows and the per-key minima
+        from it, so later stages read the pinned table instead of the extract.
         """
         self.__dict__[name] = df
         if name == "keyed":
             firsts = df.filter(F.col("quote_id") == F.col("kept_quote_id"))
+            self.__dict__["unique"] = firsts.select(*QUOTE_COLUMNS)
             self.__dict__["key_firsts"] = firsts.select("source_id", "rate_date", "currency", "kept_quote_id")
         return self
 

@@ -90,6 +90,13 @@ SCHEMAS = {
 }
 
 
+# Quoted empty text is blank, an unquoted empty value is null; outer spaces belong to the value.
+FLAT_FILE = {
+    "sep": "\t", "header": True, "multiLine": True, "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -153,33 +160,17 @@ def column_metadata(spark: SparkSession, df: DataFrame) -> DataFrame:
     )
 
 
-def stored_schema(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The schema of a table exactly as stored, read from its file footers."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_quotes_text(spark: SparkSession, path: str, sep: str = ",", schema=QUOTE_SCHEMA) -> DataFrame:
-    """Read a delimited flat-file extract with its declared schema.
+def read_flat_file(spark: SparkSession, path: str, schema=QUOTE_SCHEMA) -> DataFrame:
+    """Records of a tab-separated extract written like :func:`tidyrates.sources.sinks.write_flat_file`.
 
-    ``FAILFAST`` makes a value that does not parse as its declared type fail
-    the read instead of turning into null; ``NULL`` text is read as null.
+    ``record`` is the original text of a record with a value that does not fit
+    its declared type, else null.  The header must name the declared columns.
+    Values may hold line breaks, so one task reads a whole file: deliver a
+    large extract as many files.
     """
+    # A null marker other than empty text keeps blank values apart from missing ones.
     return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("mode", "FAILFAST")
-        .option("nullValue", "NULL")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        spark.read.schema(T.StructType([*schema.fields, T.StructField("record", T.StringType())]))
+        .options(**FLAT_FILE, nullValue="\0", enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord="record")
         .csv(path)
     )
-
-
-def conform_schema(df: DataFrame, mapping: dict[str, str], schema) -> DataFrame:
-    """Copy columns into a declared schema: ``mapping`` gives the source column of each target column.
-
-    Under ANSI mode a value that does not fit its target type fails the query.
-    """
-    return df.select(*[F.col(mapping.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])

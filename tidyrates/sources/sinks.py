@@ -12,6 +12,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyrates.sources.extract import FLAT_FILE
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder."""
@@ -84,6 +86,11 @@ def export_tsv(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_flat_file(df: DataFrame, path: str) -> None:
+    """Write ``df`` as tab-separated text from which every value can be read back exactly."""
+    df.write.options(**FLAT_FILE).csv(path)
+
+
 def read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back an export written by :func:`export_tsv`."""
     return (
