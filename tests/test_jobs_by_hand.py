@@ -116,6 +116,22 @@ def test_feed_jobs_resume_in_a_kept_folder(spark, scratch):
     assert values(feed_jobs.feed_monthly_average(spark, scratch, out_dir=f"{scratch}/out")) == ["1 EURO 2024 7 2 16.0000 16.0000 16.0000"]
 
 
+def test_refresh_repairs_feed_quotes_only(spark, scratch):
+    """Nine quotes of 100 in June; the feed adds two in July, one of them ten times too high, and later one in January."""
+    days = [d(2024, 6, n) for n in (3, 4, 5, 6, 7, 10, 11, 12, 13)]
+    write(spark, scratch, "rate_quotes", [quote(i, 1, day, "SDR", 2024, "June", 100, 100, 100) for i, day in enumerate(days)])
+    write(spark, scratch, "rate_sources", SOURCES)
+    high = (1, "SDR", d(2024, 7, 2), D(100), D(1000), D(100), ts(2024, 7, 3))
+    write(spark, scratch, "rate_feed", [offer(1, "SDR", d(2024, 7, 1), 100, 2), high])
+    refresh = lambda: values(feed_jobs.refresh_rate_table(spark, scratch, out_dir=f"{scratch}/out"))
+    # The last quote of a series has no next one: its own central rate takes that place, also for selling.
+    july = "1 SDR 2024 7 2 2 1 100.0000 325.0000 325.0000 None"
+    assert refresh() == [july]
+    assert refresh() == [july]  # nothing new, nothing changed
+    write(spark, scratch, "rate_feed", [offer(1, "SDR", d(2025, 1, 2), 100, 20)])
+    assert refresh() == ["1 SDR 2024 7 2 2 1 100.0000 100.0000 100.0000 None", "1 SDR 2025 1 1 1 0 100.0000 100.0000 100.0000 None"]
+
+
 def test_one_outlier(spark, scratch):
     """Nine quotes of 100; the fifth one's central rate is ten times too high."""
     days = [d(2024, 6, n) for n in (3, 4, 5, 6, 7, 10, 11, 12, 13)]

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyrates.config import QUOTE_KEY, RATE_COLUMNS
+from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, SERIES, CleaningConfig
 from tidyrates.functions.calendar import month_name
 from tidyrates.functions.labels import standard_label
 from tidyrates.functions.numeric import truncated_mean
+from tidyrates.operators import outliers
 
 FEED_COLUMNS = ("source_id", "currency", "rate_date", *RATE_COLUMNS, "received_at")
 
@@ -236,18 +237,51 @@ def merge_step(current: DataFrame, latest: DataFrame, key=QUOTE_KEY) -> DataFram
     )
 
 
+def repair_feed_rows(merged: DataFrame, others: DataFrame, first_year: int, config: CleaningConfig) -> DataFrame:
+    """Repair outliers among the feed rows of merged quotes, by the rules of the cleaning job.
+
+    ``merged`` holds whole years from ``first_year`` on, and ``others`` the quotes
+    of all other years.  Of those, only the ones next to the merged years count, as
+    neighbours: an aggregate of two rows per series, not a shuffle of the history.
+    Returns the merged rows with ``repaired``, true where the rates were replaced.
+    """
+    early = F.year("rate_date") < first_year
+    quote = F.struct("rate_date", *[c for c in merged.columns if c not in (*SERIES, "rate_date")])
+    ends = others.groupBy(*SERIES).agg(F.max(F.when(early, quote)).alias("before"), F.min(F.when(~early, quote)).alias("after"))
+    ends = ends.select(*SERIES, F.inline(F.array_compact(F.array("before", "after"))))
+    rows = merged.withColumn("_merged", F.lit(True)).unionByName(ends.withColumn("_merged", F.lit(False)))
+    marked = outliers.mark_outliers(outliers.by_series(rows), config.outlier_columns, config.fence_k)
+    marked = marked.withColumn("repaired", F.col("is_outlier") & (F.col("origin") != "history"))
+    fallback = {c: config.fallback_for(c) for c in RATE_COLUMNS}
+    return outliers.repair_marked(marked, RATE_COLUMNS, fallback, flag="repaired").where("_merged").select(*merged.columns, "repaired")
+
+
+def refreshed_months(rows: DataFrame) -> DataFrame:
+    """Monthly mean rates per series, with the feed rows and repaired rows among them."""
+    d = F.col("rate_date")
+    return rows.groupBy(*SERIES, F.year(d).alias("rate_year"), F.month(d).alias("month_num")).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(F.col("origin") != "history").alias("feed_rows"),
+        F.count_if(F.col("repaired")).alias("repaired_rows"),
+        *[truncated_mean(c).alias(f"avg_{c}") for c in RATE_COLUMNS],
+    )
+
+
 def screen_against_fences(latest: DataFrame, fences: DataFrame, cols=RATE_COLUMNS) -> DataFrame:
-    """Flag latest feed versions that break their series-year fences while their rates disagree.
+    """Flag latest feed versions that break their series' fences while their rates disagree.
 
     ``fences`` is the output of :func:`tidyrates.operators.outliers.quartile_fences`
-    over the history (one row per series and year).  Feed quotes of a series
-    and year without history are kept unscreened (``screened`` false).
+    over the history (one row per series and year).  A quote meets the fences of
+    its year or, where the history has none yet, of the latest year before it.
+    Quotes without any such year are kept unscreened (``screened`` false).
     """
     from tidyrates.functions.numeric import row_spread
 
-    f = fences.select("source_id", "currency", F.col("rate_year").alias("_year"),
-                      *[F.col(f"{c}_{b}") for c in cols for b in ("lo", "hi")])
-    j = latest.withColumn("_year", F.year("rate_date")).join(f, ["source_id", "currency", "_year"], "left")
+    bounds = [f"{c}_{b}" for c in cols for b in ("lo", "hi")]
+    years = fences.groupBy(*SERIES).agg(F.collect_list(F.struct("rate_year", *bounds)).alias("_years"))  # a row per calendar year
+    j = latest.join(years, list(SERIES), "left")
+    known = F.array_max(F.filter("_years", lambda y: y["rate_year"] <= F.year("rate_date")))
+    j = j.withColumn("_known", known).select(*latest.columns, *[F.col(f"_known.{b}").alias(b) for b in bounds])
     outside = {c: (F.col(c) < F.col(f"{c}_lo")) | (F.col(c) > F.col(f"{c}_hi")) for c in cols}
     flagged = F.array_compact(F.array(*[F.when(outside[c], F.lit(c)) for c in cols]))
     out = j.withColumns(

@@ -20,13 +20,15 @@ a batch replayed after a failure adds nothing.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, CleaningConfig
 from tidyrates.operators import comparison, feed
-from tidyrates.plans.stages import OUTLIER_SQL, QuoteStages
+from tidyrates.plans.stages import OUTLIER_SQL, STAGES_SQL, QuoteStages, _trunc_mean_sql
 from tidyrates.sources.extract import FEED_SCHEMA, QUOTE_SCHEMA, read_table
 from tidyrates.sources.sinks import is_complete, materialize, run_dir, table_exists, write_once, write_table
 
@@ -117,6 +119,8 @@ class FeedStreams:
         self._latest = MonthTable(spark, f"{self.folder}/latest", _LATEST_SCHEMA)
         self._monthly = MonthTable(spark, f"{self.folder}/monthly", _MONTHLY_SCHEMA)
         self._merged = MonthTable(spark, f"{self.folder}/merged", _MERGED_SCHEMA)
+        self._refreshed = MonthTable(spark, f"{self.folder}/refreshed", _REFRESHED_SCHEMA)
+        self._averages = MonthTable(spark, f"{self.folder}/averages", _AVERAGES_SCHEMA)
 
     @classmethod
     def for_folder(cls, spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT,
@@ -201,6 +205,10 @@ class FeedStreams:
         """The latest version per key, after everything streamed so far."""
         return self._latest.read()
 
+    def latest_months(self) -> list[str]:
+        """The months in which the feed has quotes."""
+        return list(self._latest.versions())
+
     def monthly(self) -> DataFrame:
         """Monthly means per series over the latest versions, after everything streamed so far."""
         return self._monthly.read()
@@ -229,6 +237,48 @@ class FeedStreams:
         """Merge each batch into the months of the table that it touches."""
         return self._run(self._accepted_stream(), self._merge_batch, "merge", available_now)
 
+    # -- refreshed table ---------------------------------------------------------------
+
+    def _fed_months(self) -> dict[str, int]:
+        """The months of the merged table that hold feed rows, with their newest batch."""
+        return {month: batch for month, batch in self._merged.versions().items() if batch >= 0}
+
+    def refresh(self, config: CleaningConfig = DEFAULT) -> None:
+        """Repair outliers among the merged feed rows and publish the months that hold some.
+
+        Repairs start from the merged rates each time, never from repaired ones, so
+        a run without new feed rows changes nothing.
+        """
+        if not self._averages.versions():
+            history = self._merged.read(before=0).withColumn("repaired", F.lit(False))
+            self._averages.write(feed.refreshed_months(history), -1)
+        if not (fed := self._fed_months()):
+            return
+        first, last, newest = min(fed)[:4], max(fed)[:4], max(fed.values())
+        months = self._merged.versions()
+        near = [m for m in months if first <= m[:4] <= last]
+        others = self._merged.read([m for m in months if m not in near])
+        rows = feed.repair_feed_rows(self._merged.read(near), others, int(first), config)
+        self._refreshed.write(rows.where(F.date_format("rate_date", "yyyy-MM").isin(list(fed))), newest)
+        self._averages.write(feed.refreshed_months(self._refreshed.read(list(fed))), newest)
+
+    def refreshed(self) -> DataFrame:
+        """The cleaned table with merged and repaired rates."""
+        done = self._refreshed.versions()
+        rest = self._merged.read([m for m in self._merged.versions() if m not in done]).withColumn("repaired", F.lit(False))
+        return self._refreshed.read().unionByName(rest).drop("received_at")
+
+    def averages(self) -> DataFrame:
+        """Monthly means of the refreshed table."""
+        return self._averages.read()
+
+    def refreshed_months(self) -> DataFrame:
+        """The monthly means that hold feed rows, beside the mean central rate before the feed."""
+        fed = list(self._fed_months())
+        key = ["source_id", "currency", "rate_year", "month_num"]
+        old = self._averages.read(fed, before=0).select(*key, F.col("avg_central_rate").alias("old_avg_central_rate"))
+        return self._averages.read(fed).where("feed_rows > 0").join(old, key, "left")
+
 
 def _months(rows: DataFrame) -> list[str]:
     """The months that rows fall in: at most one value per calendar month."""
@@ -278,6 +328,10 @@ _MONTHLY_SCHEMA = T.StructType(
         *[T.StructField(f"avg_{c}", _AVG) for c in RATE_COLUMNS],
     ]
 )
+_REFRESHED_SCHEMA = T.StructType([*_MERGED_SCHEMA.fields, T.StructField("repaired", T.BooleanType())])
+_AVERAGES_SCHEMA = T.StructType(
+    [*_MONTHLY_SCHEMA.fields[:5], T.StructField("feed_rows", T.LongType()), T.StructField("repaired_rows", T.LongType()), *_MONTHLY_SCHEMA.fields[5:]]
+)
 
 
 # --- registered queries -------------------------------------------------------------
@@ -369,7 +423,7 @@ def merge_feed_into_rates(spark: SparkSession, data_dir: str, config: CleaningCo
     return streams.merged()
 
 
-MERGE_FEED_INTO_RATES_SQL = OUTLIER_SQL + _feed_ctes() + """
+_MERGED_ROWS_SQL = """
 SELECT coalesce(c.source_id, l.source_id) AS source_id, coalesce(c.rate_date, l.rate_date) AS rate_date,
        coalesce(c.currency, l.currency) AS currency, c.quote_id,
        coalesce(c.rate_year, CAST(year(l.rate_date) AS INTEGER)) AS rate_year,
@@ -379,6 +433,46 @@ SELECT coalesce(c.source_id, l.source_id) AS source_id, coalesce(c.rate_date, l.
        CASE WHEN l.source_id IS NOT NULL AND c.source_id IS NOT NULL THEN 'feed_update'
             WHEN l.source_id IS NOT NULL THEN 'feed_new' ELSE 'history' END AS origin
 FROM cleaned c FULL OUTER JOIN feed_latest l USING (source_id, rate_date, currency)"""
+MERGE_FEED_INTO_RATES_SQL = OUTLIER_SQL + _feed_ctes() + _MERGED_ROWS_SQL
+
+
+def refresh_rate_table(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Bring the cleaned table up to date from the feed, and republish the monthly means that change.
+
+    Merges the feed, repairs outliers among the feed's quotes and writes the months
+    that hold some, quotes and means; all others stay.  With ``out_dir`` the tables
+    are kept there and the next run continues from them.  Returns the means of the
+    touched months per series, with the mean central rate before the feed.
+    """
+    streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "refresh_rate_table")
+    streams.write_base(QuoteStages.from_folder(spark, data_dir, config).cleaned)
+    streams.run_merge()
+    streams.refresh(config)
+    return streams.refreshed_months()
+
+
+# The outlier rules over the merged rows: the steps from fences to neighbours, under names of their own.
+_MERGED_OUTLIERS_SQL = re.sub(
+    r"\b(prepared|fence_groups|quartiles|fences|marked|flagged|neighbours)\b", r"merged_\1",
+    OUTLIER_SQL.removeprefix(STAGES_SQL).split(",\ncleaned AS")[0],
+)
+REFRESH_RATE_TABLE_SQL = OUTLIER_SQL + _feed_ctes() + f""",
+merged_prepared AS ({_MERGED_ROWS_SQL}){_MERGED_OUTLIERS_SQL},
+refreshed AS (
+  SELECT * REPLACE (CASE WHEN repaired THEN CAST(round(mb, 4) AS DECIMAL(18,4)) ELSE buying_rate END AS buying_rate,
+                    CASE WHEN repaired THEN CAST(round(mc, 4) AS DECIMAL(18,4)) ELSE central_rate END AS central_rate,
+                    CASE WHEN repaired THEN CAST(round(ms, 4) AS DECIMAL(18,4)) ELSE selling_rate END AS selling_rate)
+  FROM (SELECT *, is_outlier AND origin <> 'history' AS repaired FROM merged_neighbours) n
+),
+refreshed_months AS (
+  SELECT source_id, currency, CAST(year(rate_date) AS INTEGER) AS rate_year, CAST(month(rate_date) AS INTEGER) AS month_num,
+         count(*) AS observations, count(*) FILTER (WHERE origin <> 'history') AS feed_rows,
+         count(*) FILTER (WHERE repaired) AS repaired_rows,
+         {", ".join(f"{_trunc_mean_sql(c)} AS avg_{c}" for c in RATE_COLUMNS)}
+  FROM refreshed GROUP BY source_id, currency, year(rate_date), month(rate_date)
+)
+SELECT r.*, m.avg_central_rate AS old_avg_central_rate
+FROM refreshed_months r LEFT JOIN monthly m USING (source_id, currency, rate_year, month_num) WHERE r.feed_rows > 0"""
 
 
 def append_new_quotes(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
@@ -395,7 +489,8 @@ def append_new_quotes(spark: SparkSession, data_dir: str, config: CleaningConfig
     if not table_exists(spark, target_path):
         cleaned = QuoteStages.from_folder(spark, data_dir, config).cleaned
         write_table(cleaned.hint("rebalance", "rate_year"), target_path, partition_by="rate_year")
-    target = spark.read.schema(_TARGET_SCHEMA).parquet(target_path)
+    years = sorted({int(month[:4]) for month in streams.latest_months()})
+    target = spark.read.schema(_TARGET_SCHEMA).parquet(target_path).where(F.col("rate_year").isin(years))  # opens these years only
     added = materialize(spark, feed.new_keys(target, latest), f"{run_dir(spark, 'appended', out_dir)}/rows")
     rows = added.select(
         "source_id", "rate_date", "currency", F.lit(None).cast("bigint").alias("quote_id"),
@@ -474,8 +569,8 @@ def feed_outlier_screen(spark: SparkSession, data_dir: str, config: CleaningConf
 
     Marks each feed quote that lies outside the fences of its series and year
     (computed from the prepared history) while its three rates disagree, so
-    it can be held back before the merge.  Fences are one row per series and
-    year, joined to the feed on the series-year key.
+    it can be held back before the merge.  In a year that the history lacks, the
+    latest year before it counts, so screening goes on in January.
     """
     from tidyrates.operators import outliers
 
@@ -496,8 +591,8 @@ SELECT l.source_id, l.rate_date, l.currency, l.buying_rate, l.central_rate, l.se
                     CASE WHEN l.central_rate < f.clo OR l.central_rate > f.chi THEN 'central_rate' END,
                     CASE WHEN l.selling_rate < f.slo OR l.selling_rate > f.shi THEN 'selling_rate' END],
                    lambda x: x IS NOT NULL) AS flagged_columns
-FROM feed_latest l LEFT JOIN fences f
-  ON l.source_id = f.source_id AND l.currency = f.currency AND year(l.rate_date) = f.rate_year"""
+FROM feed_latest l ASOF LEFT JOIN fences f
+  ON l.source_id = f.source_id AND l.currency = f.currency AND year(l.rate_date) >= f.rate_year"""
 FEED_OUTLIER_SCREEN_SQL = (
     "SELECT *, screened AND spread > 0 AND len(flagged_columns) > 0 AS suspect FROM ("
     + FEED_OUTLIER_SCREEN_SQL
