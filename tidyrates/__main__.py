@@ -1,11 +1,11 @@
 """Command line: run the cleaning job or one report on a folder of quote tables.
 
     python -m tidyrates clean  DATA_DIR [--out OUT_DIR] [--as-of YYYY-MM-DD]
-    python -m tidyrates report DATA_DIR NAME [--out OUT_DIR] [--as-of YYYY-MM-DD]
+    python -m tidyrates report DATA_DIR NAME [--cleaned TABLE] [--out OUT_DIR] [--as-of YYYY-MM-DD]
 
 ``clean`` writes the quarantine, cleaned (partitioned by year), rejects and
 audit tables and prints their paths.  ``report`` exports one of the monthly or
-annual reports as tab-separated text.  Output goes under ``--out`` or under
+annual reports as tab-separated text, from a cleaned table if one is given.  Output goes under ``--out`` or under
 the cluster's ``spark.checkpoint.dir``.
 """
 
@@ -36,6 +36,7 @@ def main(argv=None) -> None:
         p.add_argument("data_dir")
         if name == "report":
             p.add_argument("name", choices=sorted(REPORTS))
+            p.add_argument("--cleaned", default=None)
         p.add_argument("--out", default=None)
         p.add_argument("--as-of", default=None)
     args = parser.parse_args(argv)
@@ -49,7 +50,7 @@ def main(argv=None) -> None:
         audit = spark.read.parquet(paths["audit"]).orderBy("step_no")
         audit.show(truncate=False)
     else:
-        report = REPORTS[args.name](spark, args.data_dir, config, out_dir=args.out)
+        report = REPORTS[args.name](spark, args.data_dir, config, out_dir=args.out, cleaned=args.cleaned)
         print(f"{report.count()} rows exported")
 
 

@@ -26,6 +26,12 @@ def _stages(spark: SparkSession, data_dir: str, config: CleaningConfig) -> Quote
     return QuoteStages.from_folder(spark, data_dir, config)
 
 
+def _written_stages(spark: SparkSession, data_dir: str, config: CleaningConfig, folder: str) -> QuoteStages:
+    """Stages whose keyed rows are written once, for jobs that read several later stages."""
+    st = _stages(spark, data_dir, config)
+    return st.pin("keyed", materialize(spark, st.keyed, f"{folder}/keyed"))
+
+
 # --- load -------------------------------------------------------------------
 
 def load_rate_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -144,10 +150,9 @@ def run_cleaning(spark: SparkSession, data_dir: str, config: CleaningConfig = DE
     with their outlier flags are written once and the cleaned table and the
     audit's repair count are read from them, so the pipeline is not rerun.
     """
-    st = _stages(spark, data_dir, config)
     folder = run_dir(spark, "clean_rates", out_dir)
+    st = _written_stages(spark, data_dir, config, folder)
     write_table(st.quarantined, f"{folder}/quarantine")
-    st.pin("keyed", materialize(spark, st.keyed, f"{folder}/keyed"))
     passed = write_repaired(spark, st, folder)
     write_table(reject_rows(st), f"{folder}/rejects")
     audit = audit_rows(st, passed, spark.read.parquet(f"{folder}/rejects"))
@@ -203,8 +208,8 @@ def reject_rows(st: QuoteStages) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Every dropped extract row with its reason, written as a quarantine table."""
-    rejects = reject_rows(_stages(spark, data_dir, config))
     folder = run_dir(spark, "cleaning_rejects", out_dir)
+    rejects = reject_rows(_written_stages(spark, data_dir, config, folder))
     return materialize(spark, rejects, f"{folder}/rejects")
 
 
@@ -269,7 +274,7 @@ def audit_rows(st: QuoteStages, outlier_pass: DataFrame | None = None, rejects:
 
 def cleaning_audit(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT) -> DataFrame:
     """Rows after each cleaning stage and how many rows each repair stage changed."""
-    return audit_rows(_stages(spark, data_dir, config))
+    return audit_rows(_written_stages(spark, data_dir, config, run_dir(spark, "cleaning_audit")))
 
 
 CLEANING_AUDIT_SQL = OUTLIER_SQL + """
@@ -345,7 +350,7 @@ def iterative_outlier_repair(spark: SparkSession, data_dir: str, config: Cleanin
 
 def series_quality_scorecard(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT) -> DataFrame:
     """Per series among loaded rows: what each cleaning stage found and removed."""
-    st = _stages(spark, data_dir, config)
+    st = _written_stages(spark, data_dir, config, run_dir(spark, "series_quality_scorecard"))
     series = ["source_id", "currency"]
     d = F.col("rate_date")
     loaded = cleaning.standardize_labels(st.loaded)

@@ -14,13 +14,19 @@ from tidyrates.sources.sinks import export_tsv, materialize, run_dir
 DEFAULT = CleaningConfig()
 
 
-def _stages(spark, data_dir, config=DEFAULT) -> QuoteStages:
-    return QuoteStages.from_folder(spark, data_dir, config)
+def _prepared(spark: SparkSession, data_dir: str, config: CleaningConfig) -> DataFrame:
+    """The quotes before outlier repair, which changes rates only: enough for reports on dates and counts."""
+    return QuoteStages.from_folder(spark, data_dir, config).prepared
 
 
-def monthly_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT) -> DataFrame:
-    """Monthly mean rates per series from the cleaned quotes (not exported)."""
-    return timeseries.monthly_average(_stages(spark, data_dir, config).cleaned)
+def monthly_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, cleaned: str | None = None) -> DataFrame:
+    """Monthly mean rates per series from the cleaned quotes (not exported).
+
+    ``cleaned`` is the path of a table that the cleaning job has written; without it,
+    the extract is cleaned here.
+    """
+    quotes = spark.read.parquet(cleaned) if cleaned else QuoteStages.from_folder(spark, data_dir, config).cleaned
+    return timeseries.monthly_average(quotes)
 
 
 def _exported(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None) -> DataFrame:
@@ -31,9 +37,10 @@ def _exported(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None)
     return report
 
 
-def monthly_average_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+def monthly_average_rates(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None,
+                          cleaned: str | None = None) -> DataFrame:
     """Monthly mean buying, central and selling rates per series, truncated to 6 places, exported."""
-    return _exported(spark, monthly_rates(spark, data_dir, config), "monthly_average_rates", out_dir)
+    return _exported(spark, monthly_rates(spark, data_dir, config, cleaned), "monthly_average_rates", out_dir)
 
 
 MONTHLY_AVERAGE_RATES_SQL = OUTLIER_SQL + "\nSELECT * FROM monthly"
@@ -47,9 +54,10 @@ def period_end_rates(spark: SparkSession, data_dir: str, config: CleaningConfig
 PERIOD_END_RATES_SQL = OUTLIER_SQL + "\nSELECT * FROM period_end"
 
 
-def annual_change_report(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+def annual_change_report(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None,
+                         cleaned: str | None = None) -> DataFrame:
     """Year-end mean central rate per series and its change against the previous kept year-end."""
-    report = timeseries.change_report(monthly_rates(spark, data_dir, config), config.as_of)
+    report = timeseries.change_report(monthly_rates(spark, data_dir, config, cleaned), config.as_of)
     return _exported(spark, report, "annual_change_report", out_dir)
 
 
@@ -67,9 +75,10 @@ SELECT source_id, currency, rate_year, month_num, avg_central_rate, change_rate,
 FROM ch"""
 
 
-def annual_reciprocal_change_report(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+def annual_reciprocal_change_report(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None,
+                                    cleaned: str | None = None) -> DataFrame:
     """Reciprocal of the year-end mean central rate per series and its change."""
-    report = timeseries.reciprocal_change_report(monthly_rates(spark, data_dir, config), config.as_of)
+    report = timeseries.reciprocal_change_report(monthly_rates(spark, data_dir, config, cleaned), config.as_of)
     return _exported(spark, report, "annual_reciprocal_change_report", out_dir)
 
 
@@ -85,7 +94,7 @@ FROM ch"""
 
 def series_sequence(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, view: str = "series_sequence") -> DataFrame:
     """Cleaned quotes numbered within their series from newest to oldest, exposed as a view."""
-    out = timeseries.sequence_rows(_stages(spark, data_dir, config).cleaned).select(
+    out = timeseries.sequence_rows(_prepared(spark, data_dir, config)).select(
         "quote_id", "source_id", "currency", "rate_date", "seq"
     )
     out.createOrReplaceTempView(view)
@@ -100,7 +109,7 @@ FROM cleaned"""
 
 def stale_series(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT) -> DataFrame:
     """Per series: last cleaned date and business days it lags the extraction day."""
-    return timeseries.stale_series(_stages(spark, data_dir, config).cleaned, config.as_of)
+    return timeseries.stale_series(_prepared(spark, data_dir, config), config.as_of)
 
 
 STALE_SERIES_SQL = OUTLIER_SQL + """
@@ -116,8 +125,8 @@ def region_year_coverage(spark: SparkSession, data_dir: str, config: CleaningCon
     Quotes are first reduced to one row per (source, currency, year) with its
     count, so the join with the source records moves aggregates, not quotes.
     """
-    cleaned = _stages(spark, data_dir, config).cleaned
-    per_series = cleaned.groupBy("source_id", "currency", "rate_year").agg(F.count(F.lit(1)).alias("_n"))
+    quotes = _prepared(spark, data_dir, config)
+    per_series = quotes.groupBy("source_id", "currency", "rate_year").agg(F.count(F.lit(1)).alias("_n"))
     sources = read_table(spark, data_dir, "rate_sources").select("source_id", "region")
     joined = per_series.join(sources, "source_id", "inner")
     return joined.groupBy("region", "rate_year").agg(
@@ -139,7 +148,7 @@ def series_gap_report(spark: SparkSession, data_dir: str, config: CleaningConfig
     Complements the coverage counts: a source outage shows as a long gap even
     when every month of the year holds some quotes.
     """
-    return timeseries.series_gaps(_stages(spark, data_dir, config).cleaned)
+    return timeseries.series_gaps(_prepared(spark, data_dir, config))
 
 
 SERIES_GAP_REPORT_SQL = OUTLIER_SQL + """,

@@ -11,7 +11,7 @@ from tidyrates.operators import model as error_model
 from tidyrates.operators import outliers, reviews
 from tidyrates.plans.stages import OUTLIER_SQL, QuoteStages
 from tidyrates.sources.extract import read_table
-from tidyrates.sources.sinks import run_dir
+from tidyrates.sources.sinks import materialize, run_dir
 
 DEFAULT = CleaningConfig()
 
@@ -60,13 +60,15 @@ def quote_error_model(
     """
     st = QuoteStages.from_folder(spark, data_dir, config)
     marked = outliers.mark_outliers(st.prepared_by_series, config.outlier_columns, config.fence_k)
-    features = error_model.quote_features(marked)
+    folder = run_dir(spark, "quote_error_model")
+    features = error_model.quote_features(marked).select("quote_id", *error_model.FEATURES)
+    features = materialize(spark, features, f"{folder}/features")  # read by each training step and by the scoring
     verdicts = latest_review_verdicts(spark, data_dir).select(
         "quote_id", (F.col("verdict") == "error").cast("double").alias("label")
     )
     training = features.join(verdicts, "quote_id", "inner").filter(~held_out("quote_id"))
     fitted = error_model.train_error_model(training)
-    path = model_dir or f"{run_dir(spark, 'quote_error_model')}/model"
+    path = model_dir or f"{folder}/model"
     fitted.write().overwrite().save(path)
     saved = PipelineModel.load(path)
     return error_model.score(saved, features).select("quote_id", "error_score")
