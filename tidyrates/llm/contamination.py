@@ -1,10 +1,11 @@
 """Find passages of benchmark items in documents, edited or paraphrased ones included.
 
-Rare runs of three words seed the search: of each item's runs, the half that
-fewest documents hold.  Where a document has one, the item is aligned with the
-text around it by Smith-Waterman alignment over words, so changed, missing and
-added words lower the score but don't hide the passage.  The score is the
-alignment's share of the item's best possible one.
+Every run of three words of an item seeds the search, as an edited copy may keep any
+of them.  Where a document has one, the item is aligned with the text around it by
+Smith-Waterman alignment over words, so changed, missing and added words lower the
+score but don't hide the passage.  The score is the alignment's share of the item's
+best possible one.  Common phrases cost little: text that lacks too many of the item's
+words to reach the least score is not aligned.
 
 Documents never move: items go to the documents, in blocks of bounded size, and
 each block reads all documents.  Words ignore punctuation and the case of A-Z.
@@ -71,33 +72,6 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
         yield block
 
 
-def _count_seeds(lookup: Lookup):
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(lookup.keys), np.int64)
-        for batch in slices(batches):
-            hashes, counts = runs(words(batch.column("text"), NOT_LETTERS), SEED_WORDS)
-            at, places = lookup.find(hashes)
-            texts = np.searchsorted(np.cumsum(counts), at, side="right")
-            total += np.bincount(np.unique(texts * len(total) + places) % len(total), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["seed", "docs"])
-
-    return counted
-
-
-def _rare_seeds(documents: DataFrame, items: list[Item]) -> Block:
-    """Keep the half of each item's runs that fewest documents hold."""
-    block = _block(items)
-    docs = np.zeros(len(block.seeds.keys), np.int64)
-    for row in documents.select("text").mapInArrow(_count_seeds(block.seeds), "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs")).collect():
-        docs[row.seed] = row.docs
-    kept = []
-    for item in items:
-        held = docs[block.seeds.find(item.seeds)[1]]
-        kept.append(item._replace(seeds=np.where(held <= np.median(held), item.seeds, np.uint64(0))))
-    return _block(kept)
-
-
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     """Best Smith-Waterman score of two word sequences, and where in ``text`` it ends."""
     score, slope = np.zeros(len(text) + 1), GAP * np.arange(1, len(text) + 1)
@@ -112,12 +86,17 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _align_at(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[float, int, int]:
-    """Align near the diagonals ``low`` to ``high``: share of the best score, first and last word."""
+def _align_at(item: np.ndarray, text: np.ndarray, low: int, high: int, min_score: float) -> tuple[float, int, int]:
+    """Align near the diagonals ``low`` to ``high``: share of the best score, first and last word.
+
+    The share is 0 where the words in common can't reach ``min_score``.
+    """
     n = len(item)
     if low == high and low >= 0 and np.array_equal(text[low : low + n], item):
         return 1.0, low, low + n - 1
     begin, stop = max(0, low - n // 2), high + n + n // 2
+    if np.isin(item, text[begin:stop]).sum() < min_score * n:
+        return 0.0, begin, begin
     score, end = align(item, text[begin:stop])
     _, length = align(item[::-1], text[begin : begin + end][::-1])
     return score / (MATCH * n), begin + end - length, begin + end - 1
@@ -138,7 +117,7 @@ def _leaks(batch: pa.RecordBatch, block: Block, min_score: float) -> list[tuple[
         item, text = block.items[number], found.hashes[word_ends[row] - found.counts[row] : word_ends[row]]
         diagonals = np.unique(diagonals)
         for part in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > len(item.words)) + 1):
-            score, first, last = _align_at(item.words, text, int(part[0]), int(part[-1]))
+            score, first, last = _align_at(item.words, text, int(part[0]), int(part[-1]), min_score)
             if score >= min_score and score > leaks.get((row, item.item_id), (0,))[0]:
                 leaks[row, item.item_id] = score, first, last
     return [(*key, *value) for key, value in leaks.items()]
@@ -160,7 +139,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = documents.sparkSession.createDataFrame([], LEAK_SCHEMA)
     for items in _item_blocks(benchmark):
-        found = found.unionByName(texts.mapInArrow(searched(_rare_seeds(documents, items)), LEAK_SCHEMA))
+        found = found.unionByName(texts.mapInArrow(searched(_block(items)), LEAK_SCHEMA))
     return found
 
 
@@ -178,5 +157,5 @@ def drop_leaking(documents: DataFrame, benchmark: DataFrame, min_score: float =
 
     left = documents
     for items in _item_blocks(benchmark):
-        left = left.mapInArrow(filtered(_rare_seeds(documents, items)), documents.schema)
+        left = left.mapInArrow(filtered(_block(items)), documents.schema)
     return left
