@@ -2,10 +2,10 @@
 
 Some findings stand alone: assigned passwords and tokens, access key ids and long
 hexadecimal keys.  Others are weak: a user name, an opaque string or an endpoint is
-harmless by itself.  A weak finding is reported only when a complementary part lies
-within ``SCOPE`` characters: a secret near an identifier or endpoint, or the other way
-round.  The parts of each document are joined by interval, with one sliding frame
-over their positions, so a document with very many parts makes no pairs.
+harmless by itself.  A weak finding is reported only when at most ``SCOPE`` characters
+lie between it and a complementary part: a secret near an identifier or endpoint, or the
+other way round.  For each part, running bounds give where the parts before it end and
+where those after it start, so a document with very many parts makes no pairs.
 
 Everything is Spark SQL.  Texts are read once; only findings move.
 
@@ -63,15 +63,22 @@ def find_secrets(spark: SparkSession, documents: DataFrame) -> DataFrame:
         .select("row", "kind", (F.col("end") - F.col("size")).alias("start"), "end", "value", F.get(table, F.col("kind")).alias("is"))
         .where("value >= is.least")
     )
-    order = Window.partitionBy("row").orderBy("start")
-    near = order.rangeBetween(-SCOPE, SCOPE)
+    before = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
 
-    def beside(role: str) -> Column:
-        return F.max(F.col("is.role") == role).over(near)
+    def last_end(which: Column) -> Column:
+        return F.max(F.when(which, F.col("end"))).over(before)
 
-    inside = F.max(F.when(F.col("is.strong"), F.col("end"))).over(order.rangeBetween(Window.unboundedPreceding, 0)) > F.col("start")
-    cut = F.min(F.when(F.col("is.strong"), F.col("start"))).over(order.rangeBetween(0, Window.unboundedFollowing)) < F.col("end")
-    linked = F.when(F.col("is.role") == "secret", beside("identifier") | beside("endpoint")).otherwise(beside("secret"))
+    def next_start(which: Column) -> Column:
+        return F.min(F.when(which, F.col("start"))).over(after)
+
+    def beside(which: Column) -> Column:
+        near = (last_end(which) >= F.col("start") - SCOPE, next_start(which) <= F.col("end") + SCOPE)
+        return F.coalesce(near[0], F.lit(False)) | F.coalesce(near[1], F.lit(False))
+
+    secret, strong = F.col("is.role") == "secret", F.col("is.strong")
+    inside, cut = last_end(strong) > F.col("start"), next_start(strong) < F.col("end")
+    linked = F.when(secret, beside(~secret)).otherwise(beside(secret))
     spans = spans.withColumn("linked", linked & ~F.coalesce(inside, F.lit(False)) & ~F.coalesce(cut, F.lit(False)))
     found = spans.where("is.strong or linked").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
     return rows.select("doc_id", "row").join(found, "row", "left").select("doc_id", F.coalesce("found", F.array().cast(found.schema["found"].dataType)).alias("found"))
