@@ -3,8 +3,10 @@
 Candidates come from an LSH forest.  Each document has ``TREES`` short sequences
 of min-hashes; for each tree, all documents are sorted by their sequence, and
 each is compared with the documents next to it, which share its longest
-prefixes.  So the depth at which documents meet follows how crowded their region
-is, and the work per document stays the same in a group of any size.
+prefixes.  So the depth at which documents meet follows how crowded their region is.
+Where more documents share a prefix than are compared that way, as copies of one
+original or pages of one template do, all of them that are not in one group yet are
+compared on their full sets, in pieces of bounded size.
 
 Documents with the same set count as one before that, so exact copies cost
 nothing.  Candidates far below the threshold by their min-hashes are dropped;
@@ -34,6 +36,8 @@ SHINGLE = 5  # words
 PERCENT = 75  # least similarity
 TREES, DEPTH = 16, 4
 NEIGHBOURS = 4  # compared on either side in each order
+CROWDED_DEPTH = 3  # min-hashes that all documents of a crowded region share
+PIECE = 250_000  # shingles of a crowded region in one piece; two pieces are compared at a time
 LEAST_ESTIMATE = 0.5  # about five standard errors below the threshold
 HASH_BYTES = 5  # of each shingle in a full set; two of a pair's shingles meet by chance about never
 
@@ -136,6 +140,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(first, "a").join(second, "b").mapInArrow(_confirm, "a long, b long")
 
 
+def _link_region(rows: pa.Table) -> pa.Table:
+    """Links between the groups of a region's documents: enough to join all groups that belong together."""
+    ids, group = rows.column("doc_id").to_numpy(), np.unique(rows.column("of").to_numpy(), return_inverse=True)[1]
+    sets = [_numbers(x) for x in rows.column("shingles").to_pylist()]
+    sizes = np.array([len(x) for x in sets])
+    begins = np.cumsum(sizes) - sizes
+    shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+    marked, links = np.zeros(len(shingles), dtype=bool), []
+    for row in np.flatnonzero(group != np.bincount(group).argmax()):  # pairs with the largest group are found from the other side
+        own = places[begins[row] : begins[row] + sizes[row]]
+        marked[own] = True
+        both = np.add.reduceat(marked[places], begins, dtype=np.int64)
+        marked[own] = False
+        alike = (100 * both >= PERCENT * (sizes + sizes[row] - both)) & (group != group[row])
+        joined, first = np.unique(group[alike], return_index=True)
+        links += [(ids[row], other) for other in ids[alike][first]]
+        group[np.isin(group, joined)] = group[row]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _crowded_links(regions: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join groups within crowded regions; ``regions`` has ``region``, ``doc_id`` and ``n_shingles``."""
+    placed = regions.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("of")), "doc_id", "left")
+    placed = placed.withColumn("of", F.coalesce("of", "doc_id"))
+    pieces = F.ceil(F.sum("n_shingles") / PIECE).cast("int").alias("pieces")
+    split = placed.groupBy("region").agg(pieces, F.min("of").alias("low"), F.max("of").alias("high")).where("low < high")
+    placed = placed.join(split.select("region", "pieces"), "region").withColumn("piece", F.pmod(F.xxhash64("doc_id"), "pieces").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda x: (x != F.col("piece")) | (F.col("pieces") == 1))
+    placed = placed.withColumn("other", F.explode(others))
+    pair = [F.least("piece", "other").alias("first"), F.greatest("piece", "other").alias("second")]
+    placed = placed.select("region", *pair, "doc_id", "of").join(sets, "doc_id")
+    return placed.groupBy("region", "first", "second").applyInArrow(_link_region, "a long, b long")
+
+
 def group_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -157,7 +196,12 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFram
     near = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours, "a long, b long, alike double")
     pairs = materialize(spark, near.groupBy("a", "b").agg(F.max("alike").alias("alike")), f"{work}/pairs")
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    region = F.xxhash64("tree", F.substring("key", 1, 4 * CROWDED_DEPTH)).alias("region")
+    regions = placed.select(region, "doc_id", "n_shingles")
+    crowded = regions.groupBy("region").count().where(F.col("count") > NEIGHBOURS + 1).select("region")
+    regions = materialize(spark, regions.join(crowded, "region"), f"{work}/regions")
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(regions.select("doc_id")).distinct()
     sets = texts.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
     sets = materialize(spark, sets.dropDuplicates(["doc_id"]), f"{work}/sets")
     likeliest = pairs.groupBy("a").agg(F.max(F.struct("alike", F.col("b"))).alias("best")).select("a", "best.b")
@@ -169,6 +213,8 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFram
     open_pairs = open_pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     more = materialize(spark, links.unionByName(_confirmed(open_pairs, sets)), f"{work}/links-2")
     groups = materialize(spark, connected_components(spark, more, f"{work}/groups-2"), f"{work}/groups")
+    last = materialize(spark, more.unionByName(_crowded_links(regions, groups, sets)), f"{work}/links-3")
+    groups = materialize(spark, connected_components(spark, last, f"{work}/groups-3"), f"{work}/groups-4")
 
     found = members.join(groups.withColumnRenamed("node", "first"), "first", "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")).dropDuplicates(["doc_id"])
