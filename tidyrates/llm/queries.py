@@ -6,10 +6,12 @@ Every function takes ``(spark, data_dir)``, where ``data_dir`` holds ``documents
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyrates.llm import contamination, language_model, lines, mixing, near_duplicates, personal_data, repeats, secrets, toxicity, vector_search
+from tidyrates.llm import centroids, contamination, language_model, lines, mixing, near_duplicates, personal_data, repeats, secrets, spellings, token_counts, toxicity, vector_search
 from tidyrates.sources.sinks import materialize, run_dir
 
 
@@ -96,3 +98,38 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it holds personal data, and how many of each certain kind."""
     found = personal_data.find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return found.select("doc_id", *[c.alias(n) for n, c in _span_digest(list(personal_data.KINDS), len(personal_data.BASE)).items()])
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with the frequent spelling that each is a variant of.
+
+    To have variants to find, one character is left out of about every 31st occurrence.
+    """
+    chance = F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "word"))
+    at = (chance % F.length("word")).cast("int")
+    shortened = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word")))
+    altered = F.when(chance % 31 == 0, shortened).otherwise(F.col("word"))
+    return spellings.group_spellings(spark, spellings.frequent_words(spark.read.parquet(f"{data_dir}/documents.parquet"), altered))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, with each cluster's inertia and a digest of its centroid."""
+    assigned, centres = centroids.cluster_vectors(spark, spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+    def total(by: DataFrame, name: str) -> DataFrame:
+        return by.agg(F.sum(F.col("distance").cast("decimal(38,0)")).cast("long").alias(name))
+
+    digests = spark.createDataFrame([(i, centroids.centroid_digest(c)) for i, c in enumerate(centres)], "cluster int, centroid_sha256 string")
+    clusters = total(assigned.groupBy("cluster"), "cluster_inertia").join(digests, "cluster").crossJoin(total(assigned.groupBy(), "inertia"))
+    joined = assigned.join(F.broadcast(clusters), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_sizes(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None, limit: int = 1024) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it is longer than a context of ``limit`` tokens.
+
+    The vocabulary is a file for the tokenizers library, by default one in the folder named by ``TOKENIZER_DIR``.
+    """
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
