@@ -79,21 +79,3 @@ def test_continuous_merge_equals_batch_merge(spark, small_dir, scratch):
         shutil.copytree(p, f"{scratch}/arrived/{p.rsplit('/', 1)[1]}")
     streams.run_merge()
     assert diff(streams.merged(), small_dir, MERGE_FEED_INTO_RATES_SQL) is None
-
-
-def test_append_is_idempotent(spark, small_dir, scratch):
-    cleaned = QuoteStages.from_folder(spark, small_dir).cleaned.select(
-        "source_id", "rate_date", "currency", "quote_id", "buying_rate", "central_rate", "selling_rate"
-    )
-    checked = feed.with_reject_reason(read_table(spark, small_dir, "rate_feed"),
-                                      read_table(spark, small_dir, "rate_sources"), feed.known_currencies(cleaned))
-    latest = feed.latest_versions(feed.accepted(checked))
-    target = f"{scratch}/target"
-    cleaned.write.parquet(target)
-    first = feed.new_keys(spark.read.parquet(target), latest)
-    first.write.parquet(f"{scratch}/added")
-    added = spark.read.parquet(f"{scratch}/added")
-    assert added.count() > 0
-    added.select("source_id", "rate_date", "currency", F.lit(None).cast("bigint").alias("quote_id"),
-                 "buying_rate", "central_rate", "selling_rate").write.mode("append").parquet(target)
-    assert feed.new_keys(spark.read.parquet(target), latest).count() == 0

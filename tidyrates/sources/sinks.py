@@ -59,12 +59,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return table_exists(spark, f"{path}/_SUCCESS")
 
 
-def write_once(df: DataFrame, path: str, partition_by=None) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt has completed it."""
-    if not is_complete(df.sparkSession, path):
-        write_table(df, path, partition_by, mode="append")
-
-
 def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` and return a scan of what was written, cutting the lineage."""
     write_table(df, path, partition_by)

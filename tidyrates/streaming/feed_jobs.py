@@ -14,8 +14,8 @@ own checkpoint, so a stopped job resumes where it stopped:
 
 The streams hold no state in memory: what a batch needs from earlier ones is
 read from the stored months it touches, so a correction may come at any time.
-Every batch writes under its own id and a complete write is never repeated, so
-a batch replayed after a failure adds nothing.
+Every table counts a batch's rows only once its write is complete, and never
+twice, so a batch replayed after a failure adds nothing.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, CleaningConfig
 from tidyrates.operators import comparison, feed
 from tidyrates.plans.stages import OUTLIER_SQL, STAGES_SQL, QuoteStages, _trunc_mean_sql
 from tidyrates.sources.extract import FEED_SCHEMA, QUOTE_SCHEMA, read_table
-from tidyrates.sources.sinks import is_complete, materialize, run_dir, table_exists, write_once, write_table
+from tidyrates.sources.sinks import materialize, run_dir
+from tidyrates.sources.versions import BatchTable, MonthTable, with_month
 
 DEFAULT = CleaningConfig()
 
@@ -50,55 +51,6 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     )
 
 
-def _batch_parts(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All per-batch parts of ``folder`` with their ``batch_id`` (empty when none exist yet)."""
-    with_id = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not table_exists(spark, folder):
-        return spark.createDataFrame([], with_id)
-    return spark.read.schema(with_id).parquet(folder)
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    date = "rate_date" if "rate_date" in rows.columns else F.make_date("rate_year", "month_num", F.lit(1))
-    return rows.withColumn("_ym", F.date_format(date, "yyyy-MM"))
-
-
-class MonthTable:
-    """A table of which every batch rewrites only the months it touches.
-
-    ``rows`` holds each batch's version of its months, ``months`` lists which
-    months a batch wrote.  A month is read from its newest version alone, by
-    folder, so older versions cost a reader nothing.  The list is written
-    last: a version counts only once it is complete, and a batch replayed
-    after a failure sees the table as it was before that batch.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def versions(self, before: int | None = None) -> dict[str, int]:
-        """The newest batch that wrote each month: one entry per calendar month."""
-        listed = _batch_parts(self.spark, f"{self.path}/months", T.StructType([T.StructField("_ym", T.StringType())]))
-        if before is not None:
-            listed = listed.filter(F.col("batch_id") < before)
-        return {r["_ym"]: r["batch_id"] for r in listed.groupBy("_ym").agg(F.max("batch_id").alias("batch_id")).collect()}
-
-    def read(self, months: list[str] | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those of ``months``, as of the batches up to ``before``."""
-        current = self.versions(before)
-        folders = [f"{self.path}/rows/batch_id={b}/_ym={m}" for m, b in current.items() if months is None or m in months]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the current version of the months they fall in."""
-        named = _with_month(rows.select(*self.schema.fieldNames())).hint("rebalance", "_ym")
-        write_once(named, f"{self.path}/rows/batch_id={batch_id}", partition_by="_ym")
-        written = self.spark.read.schema("_ym string").parquet(f"{self.path}/rows/batch_id={batch_id}")
-        write_once(written.distinct().coalesce(1), f"{self.path}/months/batch_id={batch_id}")
-
-
 class FeedStreams:
     """The feed's streaming queries and the tables they maintain under ``folder``.
 
@@ -115,6 +67,9 @@ class FeedStreams:
         self.folder = folder.rstrip("/")
         self.delay_days = delay_days
         self.files_per_batch = files_per_batch
+        self._quarantine = BatchTable(spark, f"{self.folder}/quarantine", _REJECT_SCHEMA)
+        self._late = BatchTable(spark, f"{self.folder}/late", _LATE_SCHEMA)
+        self._watermark = BatchTable(spark, f"{self.folder}/watermark", _STATE_SCHEMA)
         self._accepted = MonthTable(spark, f"{self.folder}/accepted", _ACCEPTED_SCHEMA)
         self._latest = MonthTable(spark, f"{self.folder}/latest", _LATEST_SCHEMA)
         self._monthly = MonthTable(spark, f"{self.folder}/monthly", _MONTHLY_SCHEMA)
@@ -135,11 +90,11 @@ class FeedStreams:
         folder = f"{out_dir.rstrip('/')}/feed" if out_dir else run_dir(spark, job)
         # Outlier repair changes values but drops no row, so the prepared rows carry
         # exactly the cleaned currencies.
-        known = f"{folder}/known_currencies"
-        if not is_complete(spark, known):
-            write_once(feed.known_currencies(QuoteStages.from_folder(spark, data_dir, config).prepared), known)
+        known = BatchTable(spark, f"{folder}/known_currencies", T.StructType([T.StructField("currency", T.StringType())]))
+        if known.newest() < 0:
+            known.append(feed.known_currencies(QuoteStages.from_folder(spark, data_dir, config).prepared), 0)
         sources = read_table(spark, data_dir, "rate_sources").select("source_id")
-        return cls(spark, feed_glob(data_dir), sources, spark.read.schema("currency string").parquet(known), folder)
+        return cls(spark, feed_glob(data_dir), sources, known.read(), folder)
 
     def _run(self, stream: DataFrame, batch_job, name: str, available_now: bool):
         """Start (or resume) a stream; with ``available_now`` it stops when caught up."""
@@ -154,17 +109,14 @@ class FeedStreams:
 
     def _validate_batch(self, batch: DataFrame, batch_id: int) -> None:
         checked = feed.with_reject_reason(batch, self.sources, self.currencies).persist()
-        write_once(feed.rejected(checked), f"{self.folder}/quarantine/batch_id={batch_id}")
+        self._quarantine.append(feed.rejected(checked), batch_id)
         acc = feed.accepted(checked)
-        states = _batch_parts(self.spark, f"{self.folder}/watermark", _STATE_SCHEMA)
-        prior_ids = states.filter(F.col("batch_id") < batch_id)
-        last_id = prior_ids.agg(F.max("batch_id")).collect()[0][0]  # a scalar
-        prior = prior_ids.filter(F.col("batch_id") == last_id).drop("batch_id") if last_id is not None else None
-        write_once(feed.late_rows(acc, self.delay_days, prior), f"{self.folder}/late/batch_id={batch_id}")
+        prior = self._watermark.read() if self._watermark.parts() else None  # written last: a replayed batch finds the state before it
+        self._late.append(feed.late_rows(acc, self.delay_days, prior), batch_id)
         state = feed.watermark_state(acc)
         if prior is not None:
             state = feed.merge_watermark_state(prior, state)
-        write_once(state.coalesce(1), f"{self.folder}/watermark/batch_id={batch_id}")
+        self._watermark.replace(state, batch_id)
         checked.unpersist()
 
     def run_validation(self, available_now: bool = True):
@@ -173,11 +125,10 @@ class FeedStreams:
         return self._run(stream, self._validate_batch, "validation", available_now)
 
     def quarantine(self) -> DataFrame:
-        parts = _batch_parts(self.spark, f"{self.folder}/quarantine", _REJECT_SCHEMA)
-        return parts.drop("batch_id")
+        return self._quarantine.read()
 
     def late(self) -> DataFrame:
-        return _batch_parts(self.spark, f"{self.folder}/late", _LATE_SCHEMA).drop("batch_id")
+        return self._late.read()
 
     # -- latest versions ------------------------------------------------------------
 
@@ -189,11 +140,11 @@ class FeedStreams:
         rows = rows.persist()
         months = _months(rows)
         if months:
-            known = self._accepted.read(months, before=batch_id)
+            known = self._accepted.read(months)
             self._accepted.write(known.unionByName(rows).distinct(), batch_id)
-            versions = self._accepted.read(months, before=batch_id + 1)
+            versions = self._accepted.read(months)
             self._latest.write(feed.latest_versions(versions), batch_id)
-            latest = self._latest.read(months, before=batch_id + 1)
+            latest = self._latest.read(months)
             self._monthly.write(feed.monthly_from_latest(latest), batch_id)
         rows.unpersist()
 
@@ -217,7 +168,7 @@ class FeedStreams:
 
     def write_base(self, cleaned: DataFrame) -> None:
         """Write the merge target from the cleaned rows, unless an earlier run has done so."""
-        if not self._merged.versions():
+        if self._merged.newest() < 0:
             history = cleaned.withColumns({"origin": F.lit("history"), "received_at": F.lit(None).cast("timestamp")})
             self._merged.write(history, -1)
 
@@ -229,7 +180,7 @@ class FeedStreams:
         rows = rows.persist()
         months = _months(rows)
         if months:
-            touched = self._merged.read(months, before=batch_id)
+            touched = self._merged.read(months)
             self._merged.write(feed.merge_step(touched, feed.latest_versions(rows)), batch_id)
         rows.unpersist()
 
@@ -249,8 +200,8 @@ class FeedStreams:
         Repairs start from the merged rates each time, never from repaired ones, so
         a run without new feed rows changes nothing.
         """
-        if not self._averages.versions():
-            history = self._merged.read(before=0).withColumn("repaired", F.lit(False))
+        if self._averages.newest() < 0:
+            history = self._merged.read(version=0).withColumn("repaired", F.lit(False))
             self._averages.write(feed.refreshed_months(history), -1)
         if not (fed := self._fed_months()):
             return
@@ -276,13 +227,13 @@ class FeedStreams:
         """The monthly means that hold feed rows, beside the mean central rate before the feed."""
         fed = list(self._fed_months())
         key = ["source_id", "currency", "rate_year", "month_num"]
-        old = self._averages.read(fed, before=0).select(*key, F.col("avg_central_rate").alias("old_avg_central_rate"))
+        old = self._averages.read(fed, version=0).select(*key, F.col("avg_central_rate").alias("old_avg_central_rate"))
         return self._averages.read(fed).where("feed_rows > 0").join(old, key, "left")
 
 
 def _months(rows: DataFrame) -> list[str]:
     """The months that rows fall in: at most one value per calendar month."""
-    return [row["_ym"] for row in _with_month(rows).select("_ym").distinct().collect()]
+    return [row["_ym"] for row in with_month(rows).select("_ym").distinct().collect()]
 
 
 _REJECT_SCHEMA = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
@@ -478,26 +429,24 @@ FROM refreshed_months r LEFT JOIN monthly m USING (source_id, currency, rate_yea
 def append_new_quotes(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Append to the cleaned table the latest feed versions of keys it lacks; returns the appended rows.
 
-    With ``out_dir``, the target is its ``cleaned_quotes`` table, written by the first
-    run and kept: a repeated run finds nothing new and returns no rows.  Without it,
-    each run has a target of its own.  The new rows are written before they are appended.
+    With ``out_dir``, the target is its ``cleaned_quotes`` table, kept by month: the first
+    complete run writes it, and a repeated run finds nothing new and returns no rows.  Without
+    it, each run has a target of its own.
     """
     streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "append_new_quotes")
     streams.run_latest()
     latest = streams.latest()
-    target_path = f"{(out_dir or streams.folder).rstrip('/')}/cleaned_quotes"
-    if not table_exists(spark, target_path):
-        cleaned = QuoteStages.from_folder(spark, data_dir, config).cleaned
-        write_table(cleaned.hint("rebalance", "rate_year"), target_path, partition_by="rate_year")
-    years = sorted({int(month[:4]) for month in streams.latest_months()})
-    target = spark.read.schema(_TARGET_SCHEMA).parquet(target_path).where(F.col("rate_year").isin(years))  # opens these years only
-    added = materialize(spark, feed.new_keys(target, latest), f"{run_dir(spark, 'appended', out_dir)}/rows")
+    target = MonthTable(spark, f"{(out_dir or streams.folder).rstrip('/')}/cleaned_quotes", _TARGET_SCHEMA)
+    if target.newest() < 0:
+        target.write(QuoteStages.from_folder(spark, data_dir, config).cleaned, 0)
+    added = materialize(spark, feed.new_keys(target.read(streams.latest_months()), latest), f"{run_dir(spark, 'appended', out_dir)}/rows")
     rows = added.select(
         "source_id", "rate_date", "currency", F.lit(None).cast("bigint").alias("quote_id"),
         F.year("rate_date").alias("rate_year"), F.date_format("rate_date", "MMMM").alias("rate_month"),
         *RATE_COLUMNS, F.lit(None).cast("timestamp").alias("captured_at"),
-    ).select(*_TARGET_SCHEMA.fieldNames())
-    rows.write.mode("append").partitionBy("rate_year").parquet(target_path)
+    )
+    if months := _months(rows):
+        target.write(target.read(months).unionByName(rows), max(target.versions().values(), default=0) + 1)
     return added
 
 
