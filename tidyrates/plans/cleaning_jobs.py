@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tidyrates.config import QUOTE_COLUMNS, RATE_COLUMNS, CleaningConfig
 from tidyrates.operators import cleaning, outliers
+from tidyrates.operators.tables import assign_ids
 from tidyrates.plans.stages import OUTLIER_SQL, STAGES_SQL, QuoteStages
+from tidyrates.sources.conform import Field, read_conformed
+from tidyrates.sources.extract import QUOTE_SCHEMA
 from tidyrates.sources.extract import column_metadata as schema_rows
 from tidyrates.sources.extract import loaded_rows, read_flat_file, table_path
 from tidyrates.sources.extract import null_rows as extract_null_rows
@@ -61,6 +64,22 @@ def import_flat_file(spark: SparkSession, path: str, out_dir: str | None = None)
     return materialize(spark, loaded_rows(fitting), table_path(folder, "rate_quotes"))
 
 
+def conform_schema(spark: SparkSession, path: str, mapping: list[Field], out_dir: str | None = None) -> DataFrame:
+    """Import a delimited extract with column names of its own, by a mapping to the declared columns.
+
+    Writes ``rate_quotes.parquet``, which the cleaning job can read (columns without a mapping
+    are null), and ``misfits`` with the text of every other record and why it was set aside.
+    Returns the mapped columns with an ``id`` in the order of ``quote_id``.
+    """
+    folder = run_dir(spark, "conform_schema", out_dir)
+    records = materialize(spark, read_conformed(spark, path, mapping), f"{folder}/records")
+    write_table(records.where("reason is not null").select("record", "reason"), f"{folder}/misfits")
+    mapped = {field.column: F.col(field.column) for field in mapping}
+    columns = [mapped.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in QUOTE_SCHEMA]
+    working = materialize(spark, records.where("reason is null").select(*columns), table_path(folder, "rate_quotes"))
+    return assign_ids(working, "quote_id").select("id", *[c for c in QUOTE_COLUMNS if c in mapped])
+
+
 def column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's columns as stored: position, name, type and nullability."""
     return schema_rows(spark, spark.read.parquet(table_path(data_dir, "rate_quotes")))
