@@ -228,4 +228,4 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFram
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The documents, all columns, that are the first of their group."""
     copies = group_near_duplicates(spark, documents).where(~F.col("kept")).select(F.col("doc_id").alias("copy"))
-    return documents.join(copies.hint("shuffle_hash"), F.col("doc_id") == F.col("copy"), "left_anti")
+    return documents.join(copies.hint("shuffle_hash"), documents["doc_id"] == copies["copy"], "left_anti")

@@ -7,9 +7,13 @@ spans (their digits, grouping, separators and the word before them) and chooses
 boundaries and types together by dynamic programming over spans of at most
 ``MOST_GROUPS`` groups, so the work grows with the text's length only.
 
-The field is trained on the patterns' own findings in a bounded sample: ``SAMPLE``
-texts with digits, up to five lines of each.  Every finding is also shown without its country code, as people write them at home.
-Its findings never replace those of the patterns and never overlap them.
+The field is trained on the patterns' own findings in a bounded sample: about ``SAMPLE``
+texts with digits, drawn by a hash of their ids, and of each up to five stretches of at most
+``LONGEST`` characters from anywhere in the text.  Every finding is also shown without its
+country code, as people write them at home.  Its findings never replace those of the patterns
+and never overlap them.
+
+All work grows with a text's length, however many or long its numbers are.
 
 Null and empty texts have no findings.  Repeated rows are reported each.  Other
 columns don't matter.
@@ -18,6 +22,7 @@ columns don't matter.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,13 +38,14 @@ BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "likely_ip", "likely_card", "likely_phone")
 TYPES = {"ip": 4, "card": 5, "phone": 6}  # what the field tells apart, and the places of its findings in KINDS
 SAMPLE = 4_000  # texts the field is trained on
+LONGEST = 200
 MOST_GROUPS = 8
 ROUNDS = 6
 SCHEMA = "doc_id long, found array<struct<start: int, kind: int, end: int>>"
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 MAILBOX = re.compile(r"[A-Za-z0-9._%+-]")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 STRETCH = re.compile(r"[+(]?[0-9][0-9\x20().+-]{5,}[0-9]")
@@ -54,6 +60,11 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _octet(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or "0") <= 255
+
+
 def _digits(text: str) -> str:
     return "".join(GROUP.findall(text))
 
@@ -75,7 +86,7 @@ def _emails(text: str) -> Iterator[re.Match]:
 def base_spans(text: str) -> list[Span]:
     """Well-formed personal data, by the patterns alone."""
     found = [(m.start(), 0, m.end()) for m in _emails(text)]
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(_octet(p) for p in m[0].split("."))]
     for match in CARD.finditer(text):
         digits = _digits(match[0])
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -182,14 +193,18 @@ def _examples(text: str) -> Iterator[tuple[Stretch, set]]:
                 held = [g for g, (a, b) in enumerate(shown.groups) if a >= start and b <= end]
                 if kind and held and len(held) <= MOST_GROUPS and not any(a <= held[-1] and held[0] <= b for a, b, _ in gold):
                     gold.add((held[0], held[-1], BASE[kind]))
-            if shown.groups and len(shown.groups) <= 40:
+            if shown.groups:
                 yield shown, gold
 
 
 def train(documents: DataFrame) -> dict:
     """Weights of the field, by (feature, type)."""
-    sample = documents.where(F.coalesce("text", F.lit("")).rlike("[0-9][0-9 ().+-]{5,}[0-9]")).select(F.expr("filter(split(text, '\n'), x -> x rlike '[0-9][0-9 ().+-]{5,}[0-9]')").alias("lines"), "doc_id")
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.transform(F.slice("lines", 1, 5), lambda x: F.substring(x, 1, 2000)).alias("lines")).limit(SAMPLE).collect()
+    stretch = r"[^\n]{0,24}[0-9][0-9 ().+-]{5,}[0-9]"  # with the words before it
+    held = documents.where(F.coalesce("text", F.lit("")).rlike("[0-9][0-9 ().+-]{5,}[0-9]")).select("doc_id", "text")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1.0, SAMPLE / max(1, held.count()))))
+    short = F.filter(F.regexp_extract_all("text", F.lit(stretch), F.lit(0)), lambda x: F.length(x) <= LONGEST + 24)
+    mixed = F.array_sort(F.transform(short, lambda x: F.struct(F.xxhash64(x).alias("hash"), x.alias("text"))))
+    rows = held.where(drawn).select("doc_id", F.slice(mixed, 1, 5)["text"].alias("lines")).orderBy(F.xxhash64("doc_id"), "lines").collect()
     examples = [example for row in rows for line in row.lines for example in _examples(line)]
     weights: dict = defaultdict(float)
     for step in range(ROUNDS):
@@ -198,17 +213,33 @@ def train(documents: DataFrame) -> dict:
     return {key: value for key, value in weights.items() if abs(value) > 1e-3}
 
 
+class _Taken:
+    """Stretches of a text that are taken, for quick tests of overlap."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts, self.ends = [], []
+        for start, _, end in spans:  # in order
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start), self.ends.append(end)
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
 def all_spans(text: str, weights: dict) -> list[Span]:
     """The patterns' findings and those the field adds."""
     found = base_spans(text)
-    taken = [(start, end) for start, _, end in found]
+    taken = _Taken(found)
     for match in STRETCH.finditer(text):
-        if any(start < match.end() and match.start() < end for start, end in taken) and len(GROUP.findall(match[0])) < 2:
+        if taken.overlaps(match.start(), match.end()) and len(GROUP.findall(match[0])) < 2:
             continue
         stretch = Stretch(text, match.start(), match.end())
         for first, last, kind in decode(stretch, weights):
             start, end = stretch.begin(first), stretch.groups[last][1]
-            if not any(a < end and start < b for a, b in taken):
+            if not taken.overlaps(start, end):
                 found.append((start, TYPES[kind], end))
     return sorted(found)
 

@@ -4,8 +4,9 @@ Some findings stand alone: assigned passwords and tokens, access key ids and lon
 hexadecimal keys.  Others are weak: a user name, an opaque string or an endpoint is
 harmless by itself.  A weak finding is reported only when at most ``SCOPE`` characters
 lie between it and a complementary part: a secret near an identifier or endpoint, or the
-other way round.  For each part, running bounds give where the parts before it end and
-where those after it start, so a document with very many parts makes no pairs.
+other way round.  Parts that overlap don't count for each other, as the path within an
+address does not make it a credential.  For each part, running bounds give where the last part
+before it ends and the next one starts, so a document with very many parts makes no pairs.
 
 Everything is Spark SQL.  Texts are read once; only findings move.
 
@@ -72,13 +73,21 @@ def find_secrets(spark: SparkSession, documents: DataFrame) -> DataFrame:
     def next_start(which: Column) -> Column:
         return F.min(F.when(which, F.col("start"))).over(after)
 
-    def beside(which: Column) -> Column:
-        near = (last_end(which) >= F.col("start") - SCOPE, next_start(which) <= F.col("end") + SCOPE)
-        return F.coalesce(near[0], F.lit(False)) | F.coalesce(near[1], F.lit(False))
-
     secret, strong = F.col("is.role") == "secret", F.col("is.strong")
     inside, cut = last_end(strong) > F.col("start"), next_start(strong) < F.col("end")
-    linked = F.when(secret, beside(~secret)).otherwise(beside(secret))
-    spans = spans.withColumn("linked", linked & ~F.coalesce(inside, F.lit(False)) & ~F.coalesce(cut, F.lit(False)))
-    found = spans.where("is.strong or linked").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
+    spans = spans.withColumn("free", ~F.coalesce(inside, F.lit(False)) & ~F.coalesce(cut, F.lit(False)))
+
+    # Each part as its two edges, in order: the last end before a part's start and the first start after its end.
+    edges = spans.select("row", "kind", "start", "end", "is", "free", F.explode(F.array(F.lit(False), F.lit(True))).alias("ends"))
+    edges = edges.withColumn("at", F.when(F.col("ends"), F.col("end")).otherwise(F.col("start")))
+    so_far = Window.partitionBy("row").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    to_come = Window.partitionBy("row").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def near(which: Column) -> Column:
+        gap = F.when(F.col("ends"), F.min(F.when(which & ~F.col("ends"), F.col("at"))).over(to_come) - F.col("at"))
+        return F.coalesce(gap, F.when(~F.col("ends"), F.col("at") - F.max(F.when(which & F.col("ends"), F.col("at"))).over(so_far))) <= SCOPE
+
+    linked = F.coalesce(F.when(secret, near(~secret)).otherwise(near(secret)), F.lit(False))
+    spans = edges.withColumn("linked", linked).groupBy("row", "kind", "start", "end", "is", "free").agg(F.max("linked").alias("linked"))
+    found = spans.where("is.strong or (free and linked)").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
     return rows.select("doc_id", "row").join(found, "row", "left").select("doc_id", F.coalesce("found", F.array().cast(found.schema["found"].dataType)).alias("found"))
