@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import numpy as np
 import pytest
 
-from tidyrates.operators import breaks, cross_rates, republishing
+from tidyrates.operators import breaks, cross_rates, gaps, republishing, summaries
 from tidyrates.plans import cleaning_jobs
 from tidyrates.sources.conform import Field, read_conformed
 from tidyrates.sources.extract import read_extract
@@ -83,6 +83,48 @@ def test_contradictions_across_a_chain_of_sources(spark):
     assert cross_rates.contradictions(spark.createDataFrame(rows + later, schema)).count() == 0
 
 
+def test_missing_days_are_estimated(spark):
+    """A tenth of a random walk is hidden: about nine in ten hidden rates lie within their bounds."""
+    draw, rows, hidden = np.random.default_rng(1), [], {}
+    for source in range(6):
+        rate = 5 * np.exp(np.cumsum(draw.standard_normal(500) * 0.01))
+        for i in range(500):
+            day = DAY + dt.timedelta(i)
+            if i % 499 and draw.random() < 0.1:
+                hidden[source, day] = rate[i]
+            elif day.weekday() < 5 or draw.random() < 0.1:
+                rows.append((source, "A", day, D(str(round(rate[i], 4)))))
+    rows += [(98, "A", DAY, D(1)), (99, "A", DAY, D(2)), (99, "A", DAY + dt.timedelta(3), D(2)), (99, "B", DAY, D(0))]
+    quotes = spark.createDataFrame(rows, "source_id long, currency string, rate_date date, central_rate decimal(18,4)")
+    found = {(r.source_id, r.rate_date): r for r in gaps.estimate_missing(quotes).collect()}
+    weekdays = {key for key in hidden if key[1].weekday() < 5}
+    assert set(found) == weekdays | {(99, DAY + dt.timedelta(1)), (99, DAY + dt.timedelta(2))}
+    assert all(0 < r.low <= r.estimate <= r.high for r in found.values())
+    assert 0.8 < np.mean([found[key].low <= hidden[key] <= found[key].high for key in weekdays]) < 0.98
+
+
+def test_spans_are_answered_from_summaries(spark):
+    """Ranks are off by at most half a percent, for spans of any length."""
+    draw = random.Random(1)
+    days = [DAY + dt.timedelta(i) for i in range(0, 500)]
+    rates = {(s, day): draw.randrange(1, 10_000) for s in range(12) for day in days}
+    changes = {}
+    for (s, day), rate in rates.items():
+        if day > DAY:
+            changes.setdefault(day.year * 12 + day.month - 1, []).append(rate / rates[s, day - dt.timedelta(1)] - 1)
+    rows = [(s, "A", day, D(rate)) for (s, day), rate in rates.items()] + [(50, "A", DAY, D(0)), (50, "A", days[1], D(5))]
+    stored = summaries.monthly_changes(spark.createDataFrame(rows, "source_id long, currency string, rate_date date, central_rate decimal(18,4)"))
+    for months in (1, 5, 12):
+        for r in summaries.change_quantiles(stored, months).collect():
+            until = r.rate_year * 12 + r.month_num - 1
+            held = sorted(x for m in range(until - months + 1, until + 1) for x in changes.get(m, []))
+            assert r.observations == len(held)
+            for name, p in summaries.PERCENTILES.items():
+                slack = 0.005 * len(held) + 1
+                low, high = max(1, int(p * len(held) - slack)), min(len(held), int(p * len(held) + slack) + 1)
+                assert held[low - 1] <= r[name] <= held[high - 1]
+
+
 MAPPING = [
     Field("No.", "quote_id", "bigint"), Field("Office", "source_id", "bigint"), Field("Day", "rate_date", "date"), Field("Name", "currency", "string", 9),
     Field("Year", "rate_year", "smallint"), Field("Month", "rate_month", "string"), *[Field(c, f"{c}_rate", "decimal(18,4)") for c in ("buying", "central", "selling")],

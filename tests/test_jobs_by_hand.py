@@ -116,6 +116,47 @@ def test_feed_jobs_resume_in_a_kept_folder(spark, scratch):
     assert values(feed_jobs.feed_monthly_average(spark, scratch, out_dir=f"{scratch}/out")) == ["1 EURO 2024 7 2 16.0000 16.0000 16.0000"]
 
 
+def test_sparse_years_go(spark, scratch):
+    """A hundred and one quotes: the only one of 2003 is under 1% of them."""
+    days = [d(2003, 12, 31), *(d(2024, 1 + i // 25, 1 + i % 25) for i in range(116))]
+    rows = [quote(i, 1, day, "EURO", day.year, f"{day:%B}", 1, 1, 1) for i, day in enumerate(days) if day.weekday() != 6]
+    write(spark, scratch, "rate_quotes", rows)
+    assert len(rows) == 101
+    assert sorted(r.quote_id for r in cleaning_jobs.drop_sparse_years(spark, scratch).collect()) == [row[0] for row in rows[1:]]
+    assert values(profile_jobs.period_counts(spark, scratch)) == ["2003-12 1"]
+    assert values(profile_jobs.period_counts(spark, scratch, 2024))[0] == "2024-01 22"  # the 25 first days without three Sundays
+
+
+def test_newest_rows_come_first(spark, folder):
+    """Dates to come count too; of two quotes on one day the lower id comes first."""
+    newest = [(r.source_id, r.seq, r.quote_id) for r in profile_jobs.latest_rows(spark, folder, 3).collect()]
+    assert sorted(newest) == [(1, 1, 5), (1, 2, 1), (1, 3, 3), (2, 1, 7)]
+
+
+def test_rates_are_described(spark, scratch):
+    """Four rates of 1, 2, 4 and 9: quartiles lie between them, and squared distances from the mean of 4 add up to 38."""
+    write(spark, scratch, "rate_quotes", [quote(i, 1, d(2024, 7, 1 + i), "SDR", 2024, "July", rate, 5, 5) for i, rate in enumerate((4, 1, 9, 2))])
+    described = {r.rate_column: r for r in stats_jobs.describe_rates_by_year(spark, scratch).collect()}
+    buying = described["buying_rate"]
+    assert (buying.observations, buying.min_rate, buying.max_rate, buying.mean_rate) == (4, 1, 9, 4)
+    assert (buying.q1, buying.median, buying.q3) == (1.75, 3, 5.25) and buying.stddev == pytest.approx((38 / 3) ** 0.5)
+    assert described["selling_rate"].stddev == 0
+
+
+def test_silences_are_reported_once(spark, scratch):
+    """The feed arrives in four parts.  Source 1 is silent from day 1 to 12, source 2 from day 2 on; a repeated row changes nothing."""
+    for name, rows in (("rate_quotes", QUOTES), ("rate_sources", SOURCES)):
+        write(spark, scratch, name, rows)
+    one, other = (lambda day: offer(1, "EURO", d(2024, 7, 1), 1, day)), (lambda day: offer(2, "US DOLLAR", d(2024, 7, 1), 1, day))
+    open_ = "2 US DOLLAR 2024-07-02 00:00:00 2024-07-09 00:00:00 None"
+    ended = "1 EURO 2024-07-01 00:00:00 2024-07-08 00:00:00 2024-07-12 00:00:00"
+    for part, expected in (([one(1), other(2)], []), ([one(12)], [ended, open_]), ([one(1), one(12), one(19)], [ended, open_]), ([other(30)], None)):
+        write(spark, scratch, "rate_feed", part)
+        found = values(feed_jobs.feed_silence_alarms(spark, scratch, out_dir=f"{scratch}/out"))
+        assert expected is None or found == expected
+    assert found == [ended, "1 EURO 2024-07-19 00:00:00 2024-07-26 00:00:00 None", open_.replace("None", "2024-07-30 00:00:00")]
+
+
 def test_refresh_repairs_feed_quotes_only(spark, scratch):
     """Nine quotes of 100 in June; the feed adds two in July, one of them ten times too high, and later one in January."""
     days = [d(2024, 6, n) for n in (3, 4, 5, 6, 7, 10, 11, 12, 13)]

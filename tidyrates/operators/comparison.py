@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyrates.config import QUOTE_KEY
-from tidyrates.functions.numeric import interpolated_quantile
+from tidyrates.functions.numeric import interpolated_quantile, truncated_mean
 
 
 def divergent_quotes(quotes: DataFrame, min_sources: int = 3, threshold: Decimal = Decimal("0.01")) -> DataFrame:
@@ -111,3 +111,24 @@ def version_history(rows: DataFrame, key=QUOTE_KEY) -> DataFrame:
         *[F.col(f"_rates.{c}").alias(c) for c in ("buying_rate", "central_rate", "selling_rate")],
         F.col("known_since").alias("valid_from"), F.lead("known_since").over(in_time).alias("valid_to"),
     )
+
+
+def mean_revisions(versions: DataFrame) -> DataFrame:
+    """Per series and month: the mean central rate as known when the month ended, and as known now.
+
+    ``versions`` are those of :func:`version_history`.  A month ends at midnight UTC.  Both means
+    come from one aggregate, so versions are shuffled once, as partial sums.
+    """
+    next_month = F.add_months(F.trunc("rate_date", "MM"), 1)
+    ends = F.timestamp_seconds(F.datediff(next_month, F.lit("1970-01-01")).cast("bigint") * 86400)
+    known = {
+        "first": (F.col("valid_from") < ends) & (F.col("valid_to").isNull() | (F.col("valid_to") >= ends)),
+        "latest": F.col("valid_to").isNull(),
+    }
+    means = [
+        column for name, held in known.items()
+        for column in (F.count_if(held).alias(f"{name}_days"), truncated_mean(F.when(held, F.col("central_rate"))).alias(f"{name}_avg_central_rate"))
+    ]
+    months = versions.groupBy("source_id", "currency", F.year("rate_date").alias("rate_year"), F.month("rate_date").alias("month_num")).agg(*means)
+    ratio = F.try_divide(F.col("latest_avg_central_rate").cast("double"), F.col("first_avg_central_rate").cast("double"))
+    return months.withColumn("revision", ratio - 1)

@@ -293,3 +293,23 @@ def screen_against_fences(latest: DataFrame, fences: DataFrame, cols=RATE_COLUMN
     )
     out = out.withColumn("suspect", F.col("screened") & (F.col("spread") > 0) & (F.size("flagged_columns") > 0))
     return out.select(*QUOTE_KEY, *RATE_COLUMNS, "received_at", "screened", "spread", "flagged_columns", "suspect")
+
+
+def silences(known: DataFrame, rows: DataFrame, hours: int) -> tuple[DataFrame, DataFrame]:
+    """Gaps of over ``hours`` in the arrivals of a series, and the last arrivals after ``rows``.
+
+    ``known`` has each series' ``last_received_at`` so far and whether a silence since then has
+    been ``raised``.  A gap lasts until ``resumed_at``, or is still open (null) when any
+    series' arrival proves it.  Rows that arrived before the last known one are repeats.
+    """
+    series = ["source_id", "currency"]
+    new = rows.groupBy(*series, "received_at").agg(F.lit(False).alias("raised")).withColumnRenamed("received_at", "last_received_at")
+    before = known.select(*series, F.col("last_received_at").alias("known_at"))
+    new = new.join(before, series, "left").where("known_at is null or last_received_at > known_at").drop("known_at")
+    arrivals = known.unionByName(new)
+    following = arrivals.withColumn("resumed_at", F.lead("last_received_at").over(Window.partitionBy(*series).orderBy("last_received_at")))
+    newest = arrivals.agg(F.max("last_received_at").alias("newest"))  # one row
+    alarm = F.col("last_received_at") + F.make_dt_interval(hours=F.lit(hours))
+    marked = following.crossJoin(newest).withColumns({"alarm_at": alarm, "silent": F.coalesce("resumed_at", "newest") > alarm})
+    last = marked.where("resumed_at is null").select(*series, "last_received_at", (F.col("raised") | F.col("silent")).alias("raised"))
+    return marked.where("silent").drop("silent", "newest"), last

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidyrates.config import RATE_COLUMNS, CleaningConfig
 from tidyrates.functions.numeric import row_spread
-from tidyrates.operators import outliers, stats
+from tidyrates.operators import outliers, stats, summaries
 from tidyrates.plans.stages import OUTLIER_SQL, STAGES_SQL, QuoteStages, _quartile_sql
+from tidyrates.sources.sinks import materialize, run_dir
 
 DEFAULT = CleaningConfig()
 _SY = "source_id, currency, rate_year"
@@ -190,3 +191,12 @@ def approx_quartiles_by_year(spark: SparkSession, data_dir: str, config: Cleanin
 def approx_distinct_keys(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT) -> DataFrame:
     """Per source: labelled rows and an estimate of its distinct (day, currency) keys."""
     return stats.approx_distinct_keys(_stages(spark, data_dir, config).labelled)
+
+
+def rolling_change_quantiles(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None, months: int = 12) -> DataFrame:
+    """How strongly each currency moves from quote to quote, over each month and the months before it.
+
+    The monthly summaries are written, so that other spans can be answered without the quotes.
+    """
+    changes = summaries.monthly_changes(QuoteStages.from_folder(spark, data_dir, config).cleaned)
+    return summaries.change_quantiles(materialize(spark, changes, f"{run_dir(spark, 'monthly_changes', out_dir)}/summaries"), months)

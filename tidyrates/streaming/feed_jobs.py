@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, CleaningConfig
+from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, SERIES, CleaningConfig
 from tidyrates.operators import comparison, feed
 from tidyrates.plans.stages import OUTLIER_SQL, STAGES_SQL, QuoteStages, _trunc_mean_sql
 from tidyrates.sources.extract import FEED_SCHEMA, QUOTE_SCHEMA, read_table
@@ -59,7 +59,7 @@ class FeedStreams:
     """
 
     def __init__(self, spark: SparkSession, feed_path: str, sources: DataFrame, currencies: DataFrame,
-                 folder: str, delay_days: int = 10, files_per_batch: int = 1):
+                 folder: str, delay_days: int = 10, files_per_batch: int = 1, silent_hours: int = 168):
         self.spark = spark
         self.feed_path = feed_path
         self.sources = sources
@@ -67,9 +67,13 @@ class FeedStreams:
         self.folder = folder.rstrip("/")
         self.delay_days = delay_days
         self.files_per_batch = files_per_batch
+        self.silent_hours = silent_hours
         self._quarantine = BatchTable(spark, f"{self.folder}/quarantine", _REJECT_SCHEMA)
         self._late = BatchTable(spark, f"{self.folder}/late", _LATE_SCHEMA)
         self._watermark = BatchTable(spark, f"{self.folder}/watermark", _STATE_SCHEMA)
+        self._arrivals = BatchTable(spark, f"{self.folder}/arrivals", _ARRIVAL_SCHEMA)
+        self._alarms = BatchTable(spark, f"{self.folder}/alarms", _ALARM_SCHEMA)
+        self._resumed = BatchTable(spark, f"{self.folder}/resumed", _RESUMED_SCHEMA)
         self._accepted = MonthTable(spark, f"{self.folder}/accepted", _ACCEPTED_SCHEMA)
         self._latest = MonthTable(spark, f"{self.folder}/latest", _LATEST_SCHEMA)
         self._monthly = MonthTable(spark, f"{self.folder}/monthly", _MONTHLY_SCHEMA)
@@ -130,6 +134,25 @@ class FeedStreams:
     def late(self) -> DataFrame:
         return self._late.read()
 
+    # -- silences ---------------------------------------------------------------------
+
+    def _silence_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Report series that fell silent, and silences that ended.  The last arrivals are written last, so a replay starts from the same state."""
+        rows = rows.persist()
+        gaps, arrivals = feed.silences(self._arrivals.read(), rows, self.silent_hours)
+        self._alarms.append(gaps.where("not raised"), batch_id)
+        self._resumed.append(gaps.where("resumed_at is not null"), batch_id)
+        self._arrivals.replace(arrivals, batch_id)
+        rows.unpersist()
+
+    def run_silences(self, available_now: bool = True):
+        """Watch for series that stop arriving."""
+        return self._run(self._accepted_stream(), self._silence_batch, "silences", available_now)
+
+    def alarms(self) -> DataFrame:
+        """Every silence reported so far, with the arrival that ended it."""
+        return self._alarms.read().join(self._resumed.read(), [*SERIES, "last_received_at"], "left").select(*_ALARM_SCHEMA.fieldNames(), "resumed_at")
+
     # -- latest versions ------------------------------------------------------------
 
     def _accepted_stream(self) -> DataFrame:
@@ -250,6 +273,10 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("at_last", T.DateType()),
     ]
 )
+_ARRIVED = [T.StructField("source_id", T.LongType()), T.StructField("currency", T.StringType()), T.StructField("last_received_at", T.TimestampType())]
+_ARRIVAL_SCHEMA = T.StructType([*_ARRIVED, T.StructField("raised", T.BooleanType())])
+_ALARM_SCHEMA = T.StructType([*_ARRIVED, T.StructField("alarm_at", T.TimestampType())])
+_RESUMED_SCHEMA = T.StructType([*_ARRIVED, T.StructField("resumed_at", T.TimestampType())])
 _RATE = T.DecimalType(18, 4)
 _AVG = T.DecimalType(38, 6)
 _ACCEPTED_SCHEMA = T.StructType([FEED_SCHEMA[c] for c in feed.FEED_COLUMNS])
@@ -426,6 +453,20 @@ SELECT r.*, m.avg_central_rate AS old_avg_central_rate
 FROM refreshed_months r LEFT JOIN monthly m USING (source_id, currency, rate_year, month_num) WHERE r.feed_rows > 0"""
 
 
+def feed_silence_alarms(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Series that stopped arriving in the feed for over a week, each silence once, with the arrival that ended it."""
+    streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "feed_silence_alarms")
+    streams.run_silences()
+    return streams.alarms()
+
+
+FEED_SILENCE_ALARMS_SQL = OUTLIER_SQL + _feed_ctes() + """,
+arrivals AS (SELECT DISTINCT source_id, currency, received_at FROM feed_accepted),
+gaps AS (SELECT *, lead(received_at) OVER (PARTITION BY source_id, currency ORDER BY received_at) AS resumed_at, max(received_at) OVER () AS newest FROM arrivals)
+SELECT source_id, currency, received_at AS last_received_at, received_at + INTERVAL 168 HOUR AS alarm_at, resumed_at
+FROM gaps WHERE coalesce(resumed_at, newest) > received_at + INTERVAL 168 HOUR"""
+
+
 def append_new_quotes(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Append to the cleaned table the latest feed versions of keys it lacks; returns the appended rows.
 
@@ -480,6 +521,32 @@ SELECT source_id, rate_date, currency, CAST(row_number() OVER w AS INTEGER) AS v
 FROM changed WINDOW w AS (PARTITION BY source_id, rate_date, currency ORDER BY t)"""
 
 
+def monthly_average_revisions(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Each monthly mean as it was known when the month ended, beside today's, from all versions of the quotes."""
+    return comparison.mean_revisions(rate_version_history(spark, data_dir, config, out_dir))
+
+
+def _known_mean_sql(when: str) -> str:
+    return _trunc_mean_sql(f"CASE WHEN {when} THEN central_rate END")
+
+
+_VERSION_CTES, _VERSIONS = RATE_VERSION_HISTORY_SQL.rsplit("\nSELECT source_id, rate_date, currency, CAST(row_number()", 1)
+MONTHLY_AVERAGE_REVISIONS_SQL = _VERSION_CTES + f""",
+versions AS (SELECT source_id, rate_date, currency, CAST(row_number(){_VERSIONS}),
+dated_versions AS (
+  SELECT *, valid_from < month_end AND coalesce(valid_to >= month_end, true) AS first_known, valid_to IS NULL AS latest_known
+  FROM (SELECT *, CAST(date_trunc('month', rate_date) + INTERVAL 1 MONTH AS TIMESTAMPTZ) AS month_end FROM versions) v
+),
+month_means AS (
+  SELECT source_id, currency, CAST(year(rate_date) AS INTEGER) AS rate_year, CAST(month(rate_date) AS INTEGER) AS month_num,
+         count(*) FILTER (WHERE first_known) AS first_days, {_known_mean_sql("first_known")} AS first_avg_central_rate,
+         count(*) FILTER (WHERE latest_known) AS latest_days, {_known_mean_sql("latest_known")} AS latest_avg_central_rate
+  FROM dated_versions GROUP BY ALL
+)
+SELECT *, CASE WHEN first_avg_central_rate <> 0 THEN CAST(latest_avg_central_rate AS DOUBLE) / CAST(first_avg_central_rate AS DOUBLE) - 1 END AS revision
+FROM month_means"""
+
+
 def feed_restatements(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Cleaned quotes that the streamed feed restates with different rates."""
     streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "feed_restatements")
