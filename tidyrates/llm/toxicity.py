@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 from tidyrates.llm.text import NOT_LETTERS, Lookup, slices, utf8, words
 
 MAX_LABELLED = 20_000  # labelled documents used for training
-CANDIDATES = 20_000  # terms compared between toxic and clean documents
 TERMS = 400  # terms kept
 MIN_DOCS = 3  # toxic documents that hold a term
 STEMS = (4, 6)  # bytes of the word beginnings that count as terms
@@ -60,44 +59,32 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(kinds), np.tile(found.texts(), len(kinds)), found.counts
 
 
-def _holders(terms: Lookup | None):
-    """Count the toxic and clean documents that hold each term (each listed term, if given)."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, texts, _ = _terms(batch.column("text"))
-            if terms is not None:
-                at, _ = terms.find(hashes)
-                hashes, texts = hashes[at], texts[at]
-            order = np.lexsort((texts, hashes))
-            hashes, texts = hashes[order], texts[order]
-            new = np.ones(len(hashes), dtype=bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[texts[new]]
-            keys, places = np.unique(hashes[new], return_inverse=True)
-            columns = [np.bincount(places, weights, len(keys)).astype(np.int64) for weights in (toxic, 1 - toxic)]
-            yield pa.record_batch([pa.array(keys.view(np.int64)), *map(pa.array, columns)], names=["term", "toxic", "clean"])
-
-    return counted
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the toxic and clean documents that hold each term."""
+    for batch in slices(batches):
+        hashes, texts, _ = _terms(batch.column("text"))
+        order = np.lexsort((texts, hashes))
+        hashes, texts = hashes[order], texts[order]
+        new = np.ones(len(hashes), dtype=bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[texts[new]]
+        keys, places = np.unique(hashes[new], return_inverse=True)
+        columns = [np.bincount(places, weights, len(keys)).astype(np.int64) for weights in (toxic, 1 - toxic)]
+        yield pa.record_batch([pa.array(keys.view(np.int64)), *map(pa.array, columns)], names=["term", "toxic", "clean"])
 
 
 def _mine_terms(sample: DataFrame, toxic_docs: int, clean_docs: int) -> np.ndarray:
-    """The terms that tell toxic documents apart best, by log-likelihood ratio."""
-    schema = "term long, toxic long, clean long"
-    common = sample.where("toxic = 1").mapInArrow(_holders(None), schema).groupBy("term").agg(F.sum("toxic").alias("toxic"))
-    common = common.where(F.col("toxic") >= MIN_DOCS).orderBy(F.desc("toxic"), "term").limit(CANDIDATES)
-    candidates = Lookup(np.array([r.term for r in common.collect()], np.int64).view(np.uint64))
-    counts = sample.mapInArrow(_holders(candidates), schema).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).collect()
-    if not counts:
-        return np.empty(0, np.uint64)
-    terms = np.array([r.term for r in counts], np.int64)
-    toxic, clean = np.array([r.toxic for r in counts]), np.array([r.clean for r in counts])
+    """The terms that tell toxic documents apart best, by log-likelihood ratio over all terms of the sample."""
+    counts = sample.mapInArrow(_holders, "term long, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.where(F.col("toxic") >= MIN_DOCS)
+    toxic, clean = F.col("toxic"), F.col("clean")
     rate, other = (toxic + 0.5) / (toxic_docs + 1), (clean + 0.5) / (clean_docs + 1)
     overall = (toxic + clean + 1) / (toxic_docs + clean_docs + 2)
-    gain = toxic * np.log(rate / overall) + clean * np.log(other / overall)
-    telling = (rate > 4 * other) & (gain > np.log(len(terms)) + 1)  # beyond what so many terms reach by chance
-    order = np.lexsort((terms, -gain))
-    return terms[order[telling[order]]][:TERMS].view(np.uint64)
+    gain = toxic * F.ln(rate / overall) + clean * F.ln(other / overall)
+    by_chance = F.ln("terms") + 1  # what the best of so many terms reaches by chance
+    terms = counts.crossJoin(counts.agg(F.count(F.lit(1)).alias("terms")))  # one row
+    telling = terms.withColumn("gain", gain).where((rate > 4 * other) & (F.col("gain") > by_chance))
+    return np.array([r.term for r in telling.orderBy(F.desc("gain"), "term").limit(TERMS).collect()], np.int64).view(np.uint64)
 
 
 def _features(column: pa.Array, terms: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
