@@ -142,13 +142,15 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
 
 def fit_linear(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, rounds: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by accelerated gradient descent."""
-    rows = np.hstack([features, np.ones((len(features), 1), features.dtype)])
-    step = 4 / max(1e-9, float((rows**2).sum(axis=1).max()))
+    rows = np.ones((len(features), features.shape[1] + 1), np.float32)  # half the memory of doubles
+    rows[:, :-1] = features
+    step = 4 / max(1e-9, float(np.einsum("ij,ij->i", rows, rows).max()))
     weights, momentum = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
     weights[-1] = np.log((labels.mean() + 1e-3) / (1 - labels.mean() + 1e-3))
     for k in range(rounds):
         ahead = weights + k / (k + 3) * momentum
-        slope = rows.T @ (1 / (1 + np.exp(-rows @ ahead)) - labels) / len(rows)
+        error = 1 / (1 + np.exp(-(rows @ ahead.astype(np.float32)).astype(float))) - labels
+        slope = (error.astype(np.float32) @ rows).astype(float) / len(rows)
         slope[:-1] += ridge * ahead[:-1]
         momentum = ahead - step * slope - weights
         weights = weights + momentum
@@ -179,7 +181,7 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     lexicons = [held[:, k::LEXICONS].max(axis=1) for k in range(min(LEXICONS, held.shape[1]))]
     patterns = [number >= 2, number >= 3, density >= 0.005, density >= 0.02, rows["capitals"] > 0.3, rows["marks"] >= 3]
     posterior = label_model(np.stack([*lexicons, *patterns], axis=1).astype(np.float64))
-    weights, bias = fit_linear(np.hstack([held, _amounts(number, density)]), posterior)
+    weights, bias = fit_linear(np.hstack([held, _amounts(number, density).astype(np.float32)]), posterior)
     return Model(terms, weights, bias)
 
 
