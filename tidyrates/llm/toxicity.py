@@ -141,16 +141,14 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
 
 
 def fit_linear(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels by accelerated gradient descent."""
-    rows = np.ones((len(features), features.shape[1] + 1), np.float32)  # half the memory of doubles
-    rows[:, :-1] = features
-    step = 4 / max(1e-9, float(np.einsum("ij,ij->i", rows, rows).max()))
-    weights, momentum = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
+    """Logistic regression on soft labels by accelerated gradient descent; ``features`` is never copied."""
+    step = 4 / (1 + float(np.einsum("ij,ij->i", features, features).max()))
+    weights, momentum = np.zeros(features.shape[1] + 1), np.zeros(features.shape[1] + 1)
     weights[-1] = np.log((labels.mean() + 1e-3) / (1 - labels.mean() + 1e-3))
     for k in range(rounds):
         ahead = weights + k / (k + 3) * momentum
-        error = 1 / (1 + np.exp(-(rows @ ahead.astype(np.float32)).astype(float))) - labels
-        slope = (error.astype(np.float32) @ rows).astype(float) / len(rows)
+        error = 1 / (1 + np.exp(-(features @ ahead[:-1].astype(features.dtype) + ahead[-1]).astype(float))) - labels
+        slope = np.append(error.astype(features.dtype) @ features, error.sum()).astype(float) / len(features)
         slope[:-1] += ridge * ahead[:-1]
         momentum = ahead - step * slope - weights
         weights = weights + momentum
@@ -174,14 +172,16 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
         return Model(terms, np.zeros(2), float(np.log(share / (1 - share))))
     rows = sample.mapInArrow(_observe(terms), "doc_id long, held array<int>, hits long, density double, capitals double, marks long").toPandas()
     rows = rows.sort_values("doc_id")
-    held = np.zeros((len(rows), len(terms.keys)), np.float32)
+    features = np.zeros((len(rows), len(terms.keys) + 2), np.float32)
+    held = features[:, :-2]
     for row, places in enumerate(rows["held"]):
         held[row, np.asarray(places, np.int64)] = 1
     number, density = rows["hits"].to_numpy(), rows["density"].to_numpy()
     lexicons = [held[:, k::LEXICONS].max(axis=1) for k in range(min(LEXICONS, held.shape[1]))]
     patterns = [number >= 2, number >= 3, density >= 0.005, density >= 0.02, rows["capitals"] > 0.3, rows["marks"] >= 3]
     posterior = label_model(np.stack([*lexicons, *patterns], axis=1).astype(np.float64))
-    weights, bias = fit_linear(np.hstack([held, _amounts(number, density).astype(np.float32)]), posterior)
+    features[:, -2:] = _amounts(number, density)
+    weights, bias = fit_linear(features, posterior)
     return Model(terms, weights, bias)
 
 
