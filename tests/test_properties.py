@@ -1,13 +1,15 @@
 """Laws of the cleaning job, approximate bounds, the model's held-out accuracy and plan shape."""
 
+import datetime as dt
 import math
+from decimal import Decimal
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from tidyrates.config import QUOTE_KEY, RATE_COLUMNS
-from tidyrates.operators import cleaning, outliers
+from tidyrates.config import QUOTE_KEY, RATE_COLUMNS, CleaningConfig
+from tidyrates.operators import cleaning, outliers, profiling
 from tidyrates.plans import cleaning_jobs, profile_jobs, review_jobs, stats_jobs
 from tidyrates.plans.stages import QuoteStages
 from tidyrates.sources.extract import read_extract, read_table
@@ -25,6 +27,17 @@ def test_keys_unique_and_steps_idempotent(spark, small_dir):
     assert relabelled.exceptAll(st.labelled).count() == 0
 
 
+def test_currencies_are_those_of_the_prepared_rows(spark, scratch):
+    """A label whose quotes all lie in a sparse year is left out, although it is not rare."""
+    day = lambda year, n: dt.date(year, 3, 1) + dt.timedelta(days=n)
+    rows = [(day(2020, n), "euro " if n % 2 else "Yen", 1) for n in range(40)] + [(day(2019, 0), "Peso", source) for source in (1, 1, 2)]
+    quotes = [(i, source, d, label, d.year, d.strftime("%B"), 1, 1, 1, None) for i, (d, label, source) in enumerate(rows)]
+    schema = "quote_id long, source_id long, rate_date date, currency string, rate_year int, rate_month string, buying_rate int, central_rate int, selling_rate int, captured_at timestamp"
+    st = QuoteStages(spark.createDataFrame(quotes, schema), CleaningConfig(min_year_share=Decimal("0.06")))
+    labels = sorted(r.currency for r in st.currencies.collect())
+    assert labels == sorted(r.currency for r in st.prepared.select("currency").distinct().collect()) == ["EURO", "YEN"]
+
+
 def test_audit_laws(spark, small_dir):
     audit = {r.stage: r for r in cleaning_jobs.cleaning_audit(spark, small_dir).collect()}
     order = ["raw", "loaded", "dated", "labelled", "unique", "repaired", "prepared", "cleaned"]

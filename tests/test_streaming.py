@@ -26,7 +26,7 @@ def _streams(spark, data_dir, scratch, pattern):
     cleaned = QuoteStages.from_folder(spark, data_dir).cleaned
     currencies = feed.known_currencies(cleaned).cache()
     sources = read_table(spark, data_dir, "rate_sources").select("source_id")
-    return FeedStreams(spark, pattern, sources, currencies, f"{scratch}/state")
+    return FeedStreams(spark, pattern, sources, currencies, f"{scratch}/state", files_per_batch=1)
 
 
 def test_stream_in_batches_equals_batch_result(spark, small_dir, scratch):
@@ -45,6 +45,15 @@ def test_stream_in_batches_equals_batch_result(spark, small_dir, scratch):
     assert streams.latest().count() == before
 
 
+def test_backlog_of_small_files_is_one_batch(spark, small_dir, scratch):
+    _split_feed(spark, small_dir, scratch, 4)
+    sources = read_table(spark, small_dir, "rate_sources").select("source_id")
+    streams = FeedStreams(spark, f"{scratch}/landing/*/*.parquet", sources, QuoteStages.from_folder(spark, small_dir).currencies, f"{scratch}/state")
+    streams.run_latest()
+    assert set(streams._latest.versions().values()) == {0}
+    assert diff(streams.latest(), small_dir, FEED_LATEST_QUOTES_SQL) is None
+
+
 def test_stream_resumes_after_a_stop(spark, small_dir, scratch):
     """Half the files arrive, the job stops, the rest arrive, the job resumes from its checkpoint."""
     all_parts = _split_feed(spark, small_dir, f"{scratch}/all", 4)

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyrates.config import QUOTE_COLUMNS, CleaningConfig
@@ -111,6 +111,19 @@ class QuoteStages:
     def prepared(self) -> DataFrame:
         return self.repaired.join(self.kept_years, F.year("rate_date") == F.col("_year"), "left_semi")
 
+    @cached_property
+    def currencies(self) -> DataFrame:
+        """Distinct standard labels of the prepared rows, without preparing the rows.
+
+        A label is left if one of its keys lies in a kept year.  The keys are counted
+        once by label and year, a table of at most 1 / ``min_label_share`` rows a
+        calendar year, and the shares of the years are sums over that table.
+        """
+        year = F.year("rate_date").alias("_year")
+        counts = self.key_firsts.groupBy("currency", year).agg(F.count(F.lit(1)).alias("_n"))
+        shares = counts.withColumns({"_in_year": F.sum("_n").over(Window.partitionBy("_year")), "_total": F.sum("_n").over(Window.partitionBy())})
+        return shares.filter(cleaning.share_at_least(F.col("_in_year"), F.col("_total"), self.config.min_year_share)).select("currency").distinct()
+
     @cached_property
     def sparse(self) -> DataFrame:
         """Repaired rows dropped because their year is sparse."""

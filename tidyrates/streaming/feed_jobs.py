@@ -34,6 +34,7 @@ from tidyrates.sources.sinks import materialize, run_dir
 from tidyrates.sources.versions import BatchTable, MonthTable, with_month
 
 DEFAULT = CleaningConfig()
+BATCH_SIZE = 1 << 30  # bytes of stored files that one micro-batch takes, a single larger file excepted
 
 
 def feed_glob(data_dir: str) -> str:
@@ -41,11 +42,16 @@ def feed_glob(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{{rate_feed.parquet}}"
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed as a stream: files are taken in arrival order, ``files_per_batch`` at a time."""
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed as a stream: files are taken in arrival order, ``BATCH_SIZE`` or ``files_per_batch`` at a time.
+
+    Every batch rewrites the months it touches, so a backlog of small files is
+    taken together: file by file, its cost would grow with the square of their number.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(path)
         .select(*feed.FEED_COLUMNS)
     )
@@ -59,7 +65,7 @@ class FeedStreams:
     """
 
     def __init__(self, spark: SparkSession, feed_path: str, sources: DataFrame, currencies: DataFrame,
-                 folder: str, delay_days: int = 10, files_per_batch: int = 1, silent_hours: int = 168):
+                 folder: str, delay_days: int = 10, files_per_batch: int | None = None, silent_hours: int = 168):
         self.spark = spark
         self.feed_path = feed_path
         self.sources = sources
@@ -96,7 +102,7 @@ class FeedStreams:
         # exactly the cleaned currencies.
         known = BatchTable(spark, f"{folder}/known_currencies", T.StructType([T.StructField("currency", T.StringType())]))
         if known.newest() < 0:
-            known.append(feed.known_currencies(QuoteStages.from_folder(spark, data_dir, config).prepared), 0)
+            known.append(QuoteStages.from_folder(spark, data_dir, config).currencies, 0)
         sources = read_table(spark, data_dir, "rate_sources").select("source_id")
         return cls(spark, feed_glob(data_dir), sources, known.read(), folder)
 
@@ -500,7 +506,7 @@ def rate_version_history(spark: SparkSession, data_dir: str, config: CleaningCon
     """Every version of each quote from extract and feed, with the span in which it was the known one; written as a table."""
     stages = QuoteStages.from_folder(spark, data_dir, config)
     checked = feed.with_reject_reason(read_table(spark, data_dir, "rate_feed"), read_table(spark, data_dir, "rate_sources"),
-                                      feed.known_currencies(stages.prepared))
+                                      stages.currencies)
     columns = [*QUOTE_KEY, *RATE_COLUMNS]
     history = stages.labelled.filter("captured_at is not null").select(*columns, F.col("captured_at").alias("known_since"))
     rows = history.unionByName(feed.accepted(checked).select(*columns, F.col("received_at").alias("known_since")))
