@@ -81,6 +81,21 @@ def test_iterative_repair_first_round_equals_cleaned(spark, small_dir):
     assert it.count() == st.prepared.count()
 
 
+def test_settled_years_take_no_part_in_later_repairs(spark, small_dir, monkeypatch):
+    """Later rounds write fewer rows, and the result is that of repeating each round on all rows."""
+    written, write = [], cleaning_jobs.materialize
+    monkeypatch.setattr(cleaning_jobs, "materialize", lambda *args: written.append(write(*args)) or written[-1])
+    found = cleaning_jobs.iterative_outlier_repair(spark, small_dir)
+    sizes = [rows.count() for rows in written]
+    assert len(sizes) > 1 and all(10 * size < sizes[0] for size in sizes[1:])
+    rows = QuoteStages.from_folder(spark, small_dir).prepared.withColumn("repairs", F.lit(0)).localCheckpoint()
+    for _ in sizes:
+        step = outliers.detect_and_repair(outliers.by_series(rows)).withColumn("repairs", F.col("repairs") + F.col("is_outlier").cast("int"))
+        rows = step.select(*rows.columns).localCheckpoint()
+    columns = ["quote_id", *RATE_COLUMNS, "repairs"]
+    assert rows.count() == found.count() and rows.select(*columns).exceptAll(found.select(*columns)).isEmpty()
+
+
 def test_approx_quartiles_rank_bound(spark, medium_dir):
     st = QuoteStages.from_folder(spark, medium_dir)
     approx = stats_jobs.approx_quartiles_by_year(spark, medium_dir)

@@ -166,3 +166,20 @@ def detect_and_repair(df: DataFrame, config: CleaningConfig = CleaningConfig())
     marked = mark_outliers(df, config.outlier_columns, config.fence_k)
     fallback = {c: config.fallback_for(c) for c in RATE_COLUMNS}
     return repair_marked(marked, RATE_COLUMNS, fallback)
+
+
+def repair_unsettled(df: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:
+    """One of several rounds, on the series-years that the last one changed.
+
+    Rows with ``settled`` lie beside them in their series: they count as neighbours
+    and keep their values.  Adds ``unsettled``, true in every series-year with a
+    repaired row, and ``beside``, true next to such a series-year; increases ``repairs``.
+    """
+    done = detect_and_repair(df, config)
+    repaired = F.col("is_outlier") & ~F.col("settled")
+    values = {c: F.when(F.col("settled"), F.col(f"old_{c}")).otherwise(F.col(c)) for c in RATE_COLUMNS}
+    changed = F.max(repaired).over(Window.partitionBy(*SERIES, "rate_year"))
+    done = done.withColumns(values | {"repairs": F.col("repairs") + repaired.cast("int"), "unsettled": changed})
+    days = Window.partitionBy(*SERIES).orderBy("rate_date")
+    beside = F.lag("unsettled", 1, False).over(days) | F.lead("unsettled", 1, False).over(days)
+    return done.withColumn("beside", beside).select(*df.columns, "unsettled", "beside")

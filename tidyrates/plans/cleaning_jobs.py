@@ -7,10 +7,12 @@ under ``out_dir`` or, by default, under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyrates.config import QUOTE_COLUMNS, RATE_COLUMNS, CleaningConfig
+from tidyrates.config import QUOTE_COLUMNS, RATE_COLUMNS, SERIES, CleaningConfig
 from tidyrates.operators import cleaning, outliers
 from tidyrates.operators.tables import assign_ids
 from tidyrates.plans.stages import OUTLIER_SQL, STAGES_SQL, QuoteStages
@@ -344,25 +346,23 @@ FROM neighbours n JOIN cleaned c USING (quote_id) WHERE n.is_outlier"""
 def iterative_outlier_repair(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT) -> DataFrame:
     """Repeat detection and repair until a round flags nothing (at most ``max_repair_rounds``).
 
-    Each round reads the values at its start; the round's result is
-    checkpointed to the shared folder so the plan does not grow with the
-    rounds and a lost executor recomputes one round at most.
+    Each round reads the values at its start and is written to the shared folder, so the
+    plan does not grow with the rounds.  A series-year in which a round flags nothing keeps
+    its values and so its fences: it is settled, and later rounds take only the others.
     """
-    st = _stages(spark, data_dir, config)
-    current = st.prepared_by_series.withColumn("repairs", F.lit(0))
-    rounds = 0
+    folder = run_dir(spark, "iterative_outlier_repair")
+    columns = ["quote_id", *SERIES, "rate_date", "rate_year", *RATE_COLUMNS, "repairs"]
+    current = _stages(spark, data_dir, config).prepared.withColumns({"repairs": F.lit(0), "settled": F.lit(False)}).select(*columns, "settled")
+    settled, rounds = [], 0
     while rounds < config.max_repair_rounds:
         rounds += 1
-        step = outliers.detect_and_repair(current, config)
-        step = step.withColumn("repairs", F.col("repairs") + F.col("is_outlier").cast("int"))
-        step = step.select(*QUOTE_COLUMNS, "repairs", "is_outlier").checkpoint(eager=True)
-        flagged = step.filter(F.col("is_outlier")).count()
-        current = step.drop("is_outlier")
-        if flagged == 0:
+        step = materialize(spark, outliers.repair_unsettled(outliers.by_series(current), config), f"{folder}/round-{rounds}")
+        settled.append(step.where("not settled and not unsettled").select(*columns))
+        current = step.where("unsettled or beside").select(*columns, (~F.col("unsettled")).alias("settled"))
+        if current.isEmpty():
             break
-    return current.select(
-        "quote_id", *RATE_COLUMNS, F.col("repairs").cast("int").alias("repairs"), F.lit(rounds).alias("rounds")
-    )
+    rows = reduce(DataFrame.unionByName, settled, current.where("not settled").select(*columns))
+    return rows.select("quote_id", *RATE_COLUMNS, "repairs", F.lit(rounds).alias("rounds"))
 
 
 # --- per-series scorecard ------------------------------------------------------------
