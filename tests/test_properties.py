@@ -96,6 +96,15 @@ def test_settled_years_take_no_part_in_later_repairs(spark, small_dir, monkeypat
     assert rows.count() == found.count() and rows.select(*columns).exceptAll(found.select(*columns)).isEmpty()
 
 
+def test_calendar_coverage_counts_each_row_once(spark):
+    """The plan does not multiply the rows to count distinct months and weeks."""
+    days = [dt.date(2000, 1, 1), dt.date(2000, 1, 1), dt.date(2000, 1, 2), dt.date(2000, 12, 31)]  # this year has 54 weeks
+    rows = spark.createDataFrame([(1, "EURO", 2000, day) for day in days] + [(2, "EURO", 2000, None)], "source_id long, currency string, rate_year int, rate_date date")
+    found = profiling.calendar_coverage(rows)
+    assert sorted(tuple(r)[3:] for r in found.collect()) == [(1, 0, 0), (4, 2, 3)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approx_quartiles_rank_bound(spark, medium_dir):
     st = QuoteStages.from_folder(spark, medium_dir)
     approx = stats_jobs.approx_quartiles_by_year(spark, medium_dir)

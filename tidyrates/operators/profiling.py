@@ -178,10 +178,14 @@ def period_counts(df: DataFrame, year: int, year_col: str = "rate_year", date_co
 
 
 def calendar_coverage(df: DataFrame, by=(*SERIES, "rate_year"), date_col: str = "rate_date") -> DataFrame:
-    """Per group: rows, distinct months and distinct Sunday-start weeks of the date."""
+    """Per group: rows, distinct months and distinct Sunday-start weeks of the date.
+
+    A year has 54 such weeks at most, so a group's months and weeks are the bits of two numbers.
+    """
     d = F.col(date_col)
+    distinct = lambda number: F.coalesce(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int")))).cast("long"), F.lit(0).cast("long"))
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("data_points"),
-        F.count_distinct(F.month(d)).alias("months_observed"),
-        F.count_distinct(sunday_week_of_year(d)).alias("weeks_observed"),
+        distinct(F.month(d)).alias("months_observed"),
+        distinct(sunday_week_of_year(d)).alias("weeks_observed"),
     )
