@@ -11,7 +11,7 @@ from tests.compare import duckdb_rows
 from tidyrates.operators import feed
 from tidyrates.plans import report_jobs
 from tidyrates.plans.stages import QuoteStages
-from tidyrates.sources.extract import read_table
+from tidyrates.sources.extract import read_flat_file, read_table
 from tidyrates.sources import sinks, versions
 from tidyrates.streaming import feed_jobs
 
@@ -127,6 +127,15 @@ def test_reports_keep_labels_as_they_are(spark, scratch):
     assert sorted(map(repr, (r.currency for r in report.collect()))) == sorted(map(repr, labels))
 
 
+def test_large_flat_files_are_divided(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "FILE_RECORDS", 10)
+    rows = spark.createDataFrame([(i, "two\nlines") for i in range(25)], "n long, label string").coalesce(1)
+    sinks.write_flat_file(rows, f"{scratch}/text")
+    found = read_flat_file(spark, f"{scratch}/text", rows.schema)
+    assert len(found.inputFiles()) == 3
+    assert sorted((r.n, r.label) for r in found.collect()) == [(i, "two\nlines") for i in range(25)]
+
+
 def test_second_append_adds_nothing(spark, small_dir, scratch):
     assert feed_jobs.append_new_quotes(spark, small_dir, out_dir=scratch).count() > 0
     assert feed_jobs.append_new_quotes(spark, small_dir, out_dir=scratch).count() == 0
