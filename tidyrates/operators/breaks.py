@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tidyrates.config import SERIES
 
 SEGMENTS = "segment int, first_date date, last_date date, observations bigint, level double, change double"
+SWEEP = 16  # steps after which useless cuts are looked for
 TIE = 1e-9  # costs this close count as equal, so that rounding decides nothing
 
 
@@ -22,29 +23,37 @@ def best_cuts(values: np.ndarray, shortest: int, penalty: float) -> list[int]:
     n = len(values)
     values = values - values.mean() if n else values
     sums, squares = np.append(0.0, np.cumsum(values)), np.append(0.0, np.cumsum(values * values))
-
-    def cost(start, ends):
-        return squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start)
-
-    best, cuts, following = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.full(n + 1, n)
-    ends, dropped = np.empty(0, int), np.empty(0, int)  # possible ends of a first segment, and from which start on they are of no use
-    for start in range(n - shortest, -1, -1):
-        new = start + shortest
-        if new <= n - shortest:
-            ends, dropped = np.append(new, ends), np.append(-1, dropped)
-        best[start] = cost(start, np.array([n]))[0]
-        useful = dropped < start
-        ends, dropped = ends[useful], dropped[useful]
-        if len(ends):
-            without = cost(start, ends) + best[ends]
+    last = n - shortest  # the last start of a segment
+    starts = np.arange(max(0, last + 1))
+    best = squares[n] - squares[starts] - (sums[n] - sums[starts]) ** 2 / (n - starts)  # a single segment at first
+    cuts, following = np.zeros(n + 1, int), np.full(n + 1, n)
+    # Possible ends of a first segment: where, the sums and squares before, the best cost behind, and from which start on an end is of no use.
+    held, size = np.empty((5, len(starts))), 0
+    for start in range(last, -1, -1):
+        if (new := start + shortest) <= last:
+            held[:, size] = new, sums[new], squares[new], best[new], -1
+            size += 1
+        if not size:
+            continue
+        ends, before, squared, behind, dropped = held[:, :size]
+        distance = before - sums[start]
+        distance *= distance
+        distance /= ends - start
+        without = squared - squares[start]
+        without -= distance
+        without += behind
+        least = without.min() + penalty
+        if least < best[start] - TIE:
             total = without + penalty
-            equal = np.flatnonzero(total <= min(total.min(), best[start]) + TIE)
-            if len(equal):
-                chosen = equal[np.lexsort((ends[equal], cuts[ends[equal]]))[0]]
-                if total[chosen] < best[start] - TIE:
-                    best[start], cuts[start], following[start] = total[chosen], cuts[ends[chosen]] + 1, ends[chosen]
-            worse = (without > best[start] + 2 * TIE) & (dropped < 0)
-            dropped[worse] = start - shortest
+            equal = np.flatnonzero(total <= least + TIE)
+            places = ends[equal].astype(int)
+            chosen = np.lexsort((places, cuts[places]))[0]
+            if total[equal[chosen]] < best[start] - TIE:
+                best[start], cuts[start], following[start] = total[equal[chosen]], cuts[places[chosen]] + 1, places[chosen]
+        if start % SWEEP == 0:
+            dropped[(without > best[start] + 2 * TIE) & (dropped < 0)] = start - shortest
+            useful = np.flatnonzero(dropped < start)
+            held[:, : len(useful)], size = held[:, useful], len(useful)
     found, at = [], 0
     while n and following[at] < n:
         at = int(following[at])
