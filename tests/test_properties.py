@@ -208,8 +208,8 @@ def test_label_case_and_outer_spaces_do_not_matter(spark, small_dir):
 
 
 def test_outlier_steps_reuse_the_series_partitioning(spark, small_dir):
-    """Rows and the column-pruned fence input are each repartitioned by series once; the fence
-    aggregate, its join and the neighbour window add no exchange on other keys."""
+    """Rows are repartitioned by series once, for fences and repair together; the fence
+    aggregate and the neighbour window add no exchange, and no join."""
     import re
 
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -217,6 +217,7 @@ def test_outlier_steps_reuse_the_series_partitioning(spark, small_dir):
         plan = _plan(QuoteStages.from_folder(spark, small_dir).outlier_pass)
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    assert 1 <= plan.count("REPARTITION_BY_COL") <= 2
+    assert plan.count("REPARTITION_BY_COL") == 1
     assert not re.search(r"hashpartitioning\(source_id#\d+L?, currency#\d+, rate_year", plan)
-    assert "Exchange" not in plan.split("SortMergeJoin")[0]
+    above = plan.split("REPARTITION_BY_COL")[0].rsplit("Exchange", 1)[0]
+    assert "Window" in above and "Exchange" not in above and "SortMergeJoin" not in above

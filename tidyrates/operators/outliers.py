@@ -7,12 +7,11 @@ zero spread, so they are not flagged.  A flagged quote takes, for every rate,
 the mean of the neighbouring quotes of its series.
 
 Layout: callers pass rows already hash-partitioned by series (see
-:func:`by_series`).  The quartiles are an aggregate per (series, year), folded
-into one small map per series and joined back on the series key, and the
-neighbours are a window over the series; all three steps then reuse that one
-partitioning instead of shuffling the rows again.  A (series, year) group holds
-at most one quote per day, so the sorted value arrays used for the exact
-quartiles are bounded by the days in a year.
+:func:`by_series`).  The rows of each (series, year) are gathered once, beside the
+sorted values that its quartiles come from, and the neighbours are a window over the
+series; both steps reuse that one partitioning, and the rows are prepared and shuffled
+once.  A (series, year) group holds at most one quote per day, so what is
+gathered is bounded by the days in a year.
 """
 
 from __future__ import annotations
@@ -36,23 +35,25 @@ def quartile_fences(
     cols=RATE_COLUMNS,
     by=(*SERIES, "rate_year"),
     k: Decimal = Decimal("1.5"),
+    **also: Column,
 ) -> DataFrame:
     """Per group: exact Q1, Q3, IQR and fences ``Q1 - k*IQR`` and ``Q3 + k*IQR`` per column.
 
     Quartiles are continuous: the value at 1-based position ``1 + p(n-1)`` of the
     ascending values, interpolated linearly, computed in decimal.  Output
-    columns are ``<col>_q1``, ``<col>_q3``, ``<col>_iqr``, ``<col>_lo``, ``<col>_hi``.
+    columns are ``<col>_q1``, ``<col>_q3``, ``<col>_iqr``, ``<col>_lo``, ``<col>_hi``,
+    and before them any other aggregates given by name.
     """
     k = Decimal(str(k))
     arrays = df.groupBy(*by).agg(
-        *[F.array_sort(F.collect_list(c)).alias(f"_v_{c}") for c in cols]
+        *[F.array_sort(F.collect_list(c)).alias(f"_v_{c}") for c in cols], *[value.alias(name) for name, value in also.items()]
     )
     out = []
     for c in cols:
         q1 = interpolated_quantile(f"_v_{c}", "0.25").cast("decimal(24,6)")
         q3 = interpolated_quantile(f"_v_{c}", "0.75").cast("decimal(24,6)")
         out += [q1.alias(f"{c}_q1"), q3.alias(f"{c}_q3")]
-    fences = arrays.select(*by, *out)
+    fences = arrays.select(*by, *also, *out)
     cols_out = {}
     for c in cols:
         iqr = F.col(f"{c}_q3") - F.col(f"{c}_q1")
@@ -71,21 +72,14 @@ def attach_fences(
 ) -> DataFrame:
     """Add ``<col>_lo`` and ``<col>_hi`` of each row's (series, year) group.
 
-    The fences of all years of a series are folded into one map keyed by year
-    and joined on the series key alone, which keeps the join co-partitioned
-    with rows partitioned by series.
+    The group's rows are gathered beside its fences and laid out again, so ``df`` is
+    computed once; joining fences to rows would prepare and shuffle all rows twice.
     """
-    fences = quartile_fences(df, cols, (*series, year), k)
-    fence_struct = F.struct(*[F.col(f"{c}_{b}") for c in cols for b in ("lo", "hi")])
-    per_series = fences.groupBy(*series).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(year), fence_struct))).alias("_fences")
-    )
-    # Both sides are partitioned by series: a merge join needs no further shuffle.
-    joined = df.join(per_series.hint("merge"), on=list(series), how="inner")
-    picked = F.element_at(F.col("_fences"), F.col(year))
-    return joined.withColumns(
-        {f"{c}_{b}": picked.getField(f"{c}_{b}") for c in cols for b in ("lo", "hi")}
-    ).drop("_fences").select(*df.columns, *[f"{c}_{b}" for c in cols for b in ("lo", "hi")])
+    by = [*series, year]
+    bounds = [f"{c}_{b}" for c in cols for b in ("lo", "hi")]
+    rows = F.collect_list(F.struct(*[c for c in df.columns if c not in by]))
+    fences = quartile_fences(df, cols, by, k, _rows=rows)
+    return fences.select(*by, *bounds, F.inline("_rows")).select(*df.columns, *bounds)
 
 
 def outside_fence(c: str) -> Column:
