@@ -221,3 +221,11 @@ def test_outlier_steps_reuse_the_series_partitioning(spark, small_dir):
     assert not re.search(r"hashpartitioning\(source_id#\d+L?, currency#\d+, rate_year", plan)
     above = plan.split("REPARTITION_BY_COL")[0].rsplit("Exchange", 1)[0]
     assert "Window" in above and "Exchange" not in above and "SortMergeJoin" not in above
+
+
+def test_work_table_has_old_rates_only_where_repaired(spark, small_dir, scratch):
+    from tidyrates.plans.cleaning_jobs import run_cleaning
+
+    passed = spark.read.parquet(run_cleaning(spark, small_dir, out_dir=scratch)["outlier_pass"])
+    assert passed.where("is_outlier").count() > 0
+    assert passed.where("is_outlier <> (old_central_rate is not null)").count() == 0

@@ -24,6 +24,7 @@ from tidyrates.sources.extract import null_rows as extract_null_rows
 from tidyrates.sources.sinks import materialize, run_dir, write_table
 
 DEFAULT = CleaningConfig()
+SMALL = {"compression": "zstd"}  # for tables as large as the extract
 _COLS = ", ".join(QUOTE_COLUMNS)
 
 
@@ -34,7 +35,7 @@ def _stages(spark: SparkSession, data_dir: str, config: CleaningConfig) -> Quote
 def _written_stages(spark: SparkSession, data_dir: str, config: CleaningConfig, folder: str) -> QuoteStages:
     """Stages whose keyed rows are written once, for jobs that read several later stages."""
     st = _stages(spark, data_dir, config)
-    return st.pin("keyed", materialize(spark, st.keyed, f"{folder}/keyed"))
+    return st.pin("keyed", materialize(spark, st.keyed, f"{folder}/keyed", **SMALL))
 
 
 # --- load -------------------------------------------------------------------
@@ -182,10 +183,11 @@ def run_cleaning(spark: SparkSession, data_dir: str, config: CleaningConfig = DE
 
 
 def write_repaired(spark: SparkSession, st: QuoteStages, folder: str) -> DataFrame:
-    """Write the prepared rows with repaired outliers as ``cleaned``; returns them with their flags and old rates."""
-    passed = materialize(spark, st.outlier_pass, f"{folder}/outlier_pass")
+    """Write the prepared rows with repaired outliers as ``cleaned``; returns them with their flags, and old rates where repaired."""
+    old = {f"old_{c}": F.when(F.col("is_outlier"), F.col(f"old_{c}")) for c in RATE_COLUMNS}
+    passed = materialize(spark, st.outlier_pass.withColumns(old), f"{folder}/outlier_pass", **SMALL)
     cleaned = passed.select(*QUOTE_COLUMNS)
-    write_table(cleaned.hint("rebalance", "rate_year"), f"{folder}/cleaned", partition_by="rate_year")
+    write_table(cleaned.hint("rebalance", "rate_year"), f"{folder}/cleaned", partition_by="rate_year", **SMALL)
     return passed
 
 
