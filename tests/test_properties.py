@@ -38,6 +38,29 @@ def test_currencies_are_those_of_the_prepared_rows(spark, scratch):
     assert labels == sorted(r.currency for r in st.prepared.select("currency").distinct().collect()) == ["EURO", "YEN"]
 
 
+def test_shares_and_their_totals_come_from_the_same_counts(spark, small_dir):
+    """The extract is read for the labels, for the years and for the rows themselves, not once more for each total."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        st = QuoteStages.from_folder(spark, small_dir)
+        scans = [_plan(stage).count("FileScan") for stage in (st.labelled, st.rare, st.currencies, st.prepared, st.sparse)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert scans == [2, 2, 2, 3, 3]
+
+
+def test_key_counts_are_those_of_the_unique_rows(spark):
+    """Repeated keys count once, the first and last days of a month each count, and so do quotes without a source."""
+    days = [dt.date(2020, 1, 1), dt.date(2020, 1, 31), dt.date(2020, 1, 31), dt.date(2020, 3, 31), dt.date(2021, 1, 1)]
+    rows = [(source, day) for source in (1, 2, None) for day in days]
+    quotes = [(i, source, day, "Euro", day.year, day.strftime("%B"), 1, 1, 1, None) for i, (source, day) in enumerate(rows)]
+    schema = "quote_id long, source_id long, rate_date date, currency string, rate_year int, rate_month string, buying_rate int, central_rate int, selling_rate int, captured_at timestamp"
+    st = QuoteStages(spark.createDataFrame(quotes, schema))
+    assert sorted(map(tuple, st.key_counts.collect())) == [("EURO", 2020, 9), ("EURO", 2021, 3)]
+    plan = _plan(st.key_counts)
+    assert "rate_date" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
 def test_audit_laws(spark, small_dir):
     audit = {r.stage: r for r in cleaning_jobs.cleaning_audit(spark, small_dir).collect()}
     order = ["raw", "loaded", "dated", "labelled", "unique", "repaired", "prepared", "cleaned"]

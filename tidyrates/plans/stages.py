@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyrates.config import QUOTE_COLUMNS, CleaningConfig
+from tidyrates.config import QUOTE_COLUMNS, SERIES, CleaningConfig
 from tidyrates.operators import cleaning, outliers
 from tidyrates.sources.extract import loaded_rows, null_rows, read_extract
 
@@ -66,12 +66,12 @@ class QuoteStages:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return self.standardized.join(self.kept_labels, "currency", "left_semi").select(*QUOTE_COLUMNS)
+        return _with_kept(self.standardized, F.col("currency"), self.kept_labels).select(*QUOTE_COLUMNS)
 
     @cached_property
     def rare(self) -> DataFrame:
         """Dated rows dropped for a rare label, with their standard label."""
-        return self.standardized.join(self.kept_labels, "currency", "left_anti").select(*QUOTE_COLUMNS)
+        return _with_kept(self.standardized, F.col("currency"), self.kept_labels, "left_anti").select(*QUOTE_COLUMNS)
 
     @cached_property
     def key_firsts(self) -> DataFrame:
@@ -97,49 +97,54 @@ class QuoteStages:
         return cleaning.repair_calendar(self.unique)
 
     @cached_property
-    def kept_years(self) -> DataFrame:
-        """Calendar years holding at least the minimum share of the repaired rows.
+    def key_counts(self) -> DataFrame:
+        """Number of keys by standard label and calendar year (``_year``).
 
-        Repaired rows are one per key and the key holds the date, so the year
-        counts come from the per-key aggregate that deduplication computes anyway.
+        A month has 31 days at most, so a series' keys of a month are the bits of one
+        number, and far fewer rows than keys are shuffled.
         """
-        counts = self.key_firsts.groupBy(F.year("rate_date").alias("_year")).agg(F.count(F.lit(1)).alias("_n"))
+        day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("rate_date") - 1)
+        months = self.labelled.groupBy(*SERIES, F.trunc("rate_date", "month").alias("_month")).agg(F.bit_or(day).alias("_days"))
+        return months.groupBy("currency", F.year("_month").alias("_year")).agg(F.sum(F.bit_count("_days")).alias("_n"))
+
+    @cached_property
+    def kept_years(self) -> DataFrame:
+        """Calendar years holding at least the minimum share of the repaired rows, which are one per key."""
+        counts = self.key_counts.groupBy("_year").agg(F.sum("_n").alias("_n"))
         kept = cleaning.kept_from_counts(counts, "_year", "_n", self.config.min_year_share)
         return F.broadcast(kept)
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return self.repaired.join(self.kept_years, F.year("rate_date") == F.col("_year"), "left_semi")
+        return _with_kept(self.repaired, F.year("rate_date"), self.kept_years)
 
     @cached_property
     def currencies(self) -> DataFrame:
         """Distinct standard labels of the prepared rows, without preparing the rows.
 
-        A label is left if one of its keys lies in a kept year.  The keys are counted
-        once by label and year, a table of at most 1 / ``min_label_share`` rows a
-        calendar year, and the shares of the years are sums over that table.
+        A label is left if one of its keys lies in a kept year.  The key counts have at
+        most 1 / ``min_label_share`` rows a calendar year, and the shares of the years
+        are sums over them.
         """
-        year = F.year("rate_date").alias("_year")
-        counts = self.key_firsts.groupBy("currency", year).agg(F.count(F.lit(1)).alias("_n"))
-        shares = counts.withColumns({"_in_year": F.sum("_n").over(Window.partitionBy("_year")), "_total": F.sum("_n").over(Window.partitionBy())})
+        shares = self.key_counts.withColumns({"_in_year": F.sum("_n").over(Window.partitionBy("_year")), "_total": F.sum("_n").over(Window.partitionBy())})
         return shares.filter(cleaning.share_at_least(F.col("_in_year"), F.col("_total"), self.config.min_year_share)).select("currency").distinct()
 
     @cached_property
     def sparse(self) -> DataFrame:
         """Repaired rows dropped because their year is sparse."""
-        return self.repaired.join(self.kept_years, F.year("rate_date") == F.col("_year"), "left_anti")
+        return _with_kept(self.repaired, F.year("rate_date"), self.kept_years, "left_anti")
 
     def pin(self, name: str, df: DataFrame) -> "QuoteStages":
         """Use ``df`` (for instance a written and re-read table) as stage ``name``.
 
-        Pinning ``keyed`` also derives the unique rows and the per-key minima
+        Pinning ``keyed`` also derives the unique rows and the key counts
         from it, so later stages read the pinned table instead of the extract.
         """
         self.__dict__[name] = df
         if name == "keyed":
             firsts = df.filter(F.col("quote_id") == F.col("kept_quote_id"))
             self.__dict__["unique"] = firsts.select(*QUOTE_COLUMNS)
-            self.__dict__["key_firsts"] = firsts.select("source_id", "rate_date", "currency", "kept_quote_id")
+            self.__dict__["key_counts"] = firsts.groupBy("currency", F.year("rate_date").alias("_year")).agg(F.count(F.lit(1)).alias("_n"))
         return self
 
     @cached_property
@@ -163,6 +168,15 @@ class QuoteStages:
         ).filter(F.col("is_outlier"))
 
 
+def _with_kept(rows: DataFrame, value: Column, kept: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``value`` is in the one column of ``kept``, or with ``left_anti`` those whose value is not.
+
+    No value is null here.  A plain comparison would still drop nulls from the counts
+    behind ``kept`` and not from their total, so both would be computed from the extract.
+    """
+    return rows.join(kept.toDF("_kept"), value.eqNullSafe(F.col("_kept")), how)
+
+
 def _label_case(u: str) -> str:
     from tidyrates.functions.labels import CONTAINS_RULES, EXACT_ALIASES
 
