@@ -61,6 +61,15 @@ def test_key_counts_are_those_of_the_unique_rows(spark):
     assert "rate_date" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
 
 
+def test_error_model_trains_on_stored_rows(spark, small_dir, monkeypatch):
+    """Training reads the reviewed quotes, not all quotes, however often it reads them."""
+    seen = []
+    train = review_jobs.error_model.train_error_model
+    monkeypatch.setattr(review_jobs.error_model, "train_error_model", lambda rows: seen.append(_plan(rows)) or train(rows))
+    review_jobs.quote_error_model(spark, small_dir)
+    assert "Join" not in seen[0]
+
+
 def test_audit_laws(spark, small_dir):
     audit = {r.stage: r for r in cleaning_jobs.cleaning_audit(spark, small_dir).collect()}
     order = ["raw", "loaded", "dated", "labelled", "unique", "repaired", "prepared", "cleaned"]

@@ -62,11 +62,12 @@ def quote_error_model(
     marked = outliers.mark_outliers(st.prepared_by_series, config.outlier_columns, config.fence_k)
     folder = run_dir(spark, "quote_error_model")
     features = error_model.quote_features(marked).select("quote_id", *error_model.FEATURES)
-    features = materialize(spark, features, f"{folder}/features")  # read by each training step and by the scoring
+    features = materialize(spark, features, f"{folder}/features")  # read to choose the training rows and by the scoring
     verdicts = latest_review_verdicts(spark, data_dir).select(
         "quote_id", (F.col("verdict") == "error").cast("double").alias("label")
     )
-    training = features.join(verdicts, "quote_id", "inner").filter(~held_out("quote_id"))
+    reviewed = features.join(verdicts, "quote_id", "inner").filter(~held_out("quote_id"))
+    training = materialize(spark, reviewed, f"{folder}/training")  # training reads its rows several times
     fitted = error_model.train_error_model(training)
     path = model_dir or f"{folder}/model"
     fitted.write().overwrite().save(path)
