@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import diff
 from tidyrates.operators import feed
+from tidyrates.plans.cleaning_jobs import CLEAN_RATES_SQL
 from tidyrates.plans.stages import QuoteStages
 from tidyrates.sources.extract import read_table
 from tidyrates.streaming.feed_jobs import FEED_LATEST_QUOTES_SQL, LATE_FEED_ROWS_SQL, FeedStreams
@@ -88,3 +89,11 @@ def test_continuous_merge_equals_batch_merge(spark, small_dir, scratch):
         shutil.copytree(p, f"{scratch}/arrived/{p.rsplit('/', 1)[1]}")
     streams.run_merge()
     assert diff(streams.merged(), small_dir, MERGE_FEED_INTO_RATES_SQL) is None
+
+
+def test_feed_jobs_count_the_quotes_once(spark, small_dir):
+    """The labels and years to keep come from the counts that the known currencies were taken from."""
+    stages = FeedStreams.for_folder(spark, small_dir).stages
+    read = stages.kept_labels.inputFiles() + stages.kept_years.inputFiles()
+    assert read and not [path for path in read if "rate_quotes" in path]
+    assert diff(stages.cleaned, small_dir, CLEAN_RATES_SQL) is None

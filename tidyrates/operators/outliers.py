@@ -46,7 +46,7 @@ def quartile_fences(
     """
     k = Decimal(str(k))
     arrays = df.groupBy(*by).agg(
-        *[F.array_sort(F.collect_list(c)).alias(f"_v_{c}") for c in cols], *[value.alias(name) for name, value in also.items()]
+        *[F.sort_array(F.collect_list(c)).alias(f"_v_{c}") for c in cols], *[value.alias(name) for name, value in also.items()]
     )
     out = []
     for c in cols:
@@ -97,10 +97,12 @@ def mark_outliers(
     """Add ``spread``, ``flagged_columns`` and the boolean ``is_outlier`` to every row."""
     fenced = attach_fences(df, cols, k, series)
     flagged = F.array_compact(F.array(*[F.when(outside_fence(c), F.lit(c)) for c in cols]))
-    out = fenced.withColumns({"spread": row_spread(spread_cols), "flagged_columns": flagged})
-    out = out.withColumn(
-        "is_outlier", (F.col("spread") > 0) & (F.size("flagged_columns") > 0)
-    )
+    spread = row_spread(spread_cols)
+    outside = F.lit(False)
+    for c in cols:
+        outside = outside | F.coalesce(outside_fence(c), F.lit(False))
+    # Few rows lie outside, and only for those is the spread worked out where it is no output.
+    out = fenced.withColumns({"spread": spread, "flagged_columns": flagged, "is_outlier": outside & (spread > 0)})
     return out.drop(*[f"{c}_{b}" for c in cols for b in ("lo", "hi")])
 
 

@@ -60,9 +60,13 @@ class QuoteStages:
 
     @cached_property
     def kept_labels(self) -> DataFrame:
-        """Standard labels holding at least the minimum share of dated rows (a bounded set)."""
-        kept = cleaning.kept_groups(self.standardized, F.col("currency"), "currency", self.config.min_label_share)
-        return F.broadcast(kept)
+        """Standard labels holding at least the minimum share of dated rows (a bounded set).
+
+        Rows are counted by raw label first, so that each label is standardized once, not once a row.
+        """
+        raw = self.dated.groupBy("currency").agg(F.count(F.lit(1)).alias("_n"))
+        counts = cleaning.standardize_labels(raw).groupBy("currency").agg(F.sum("_n").alias("_n"))
+        return F.broadcast(cleaning.kept_from_counts(counts, "currency", "_n", self.config.min_label_share))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -139,12 +143,15 @@ class QuoteStages:
 
         Pinning ``keyed`` also derives the unique rows and the key counts
         from it, so later stages read the pinned table instead of the extract.
+        Pinning ``key_counts`` derives the kept labels from them: each has a key.
         """
         self.__dict__[name] = df
         if name == "keyed":
             firsts = df.filter(F.col("quote_id") == F.col("kept_quote_id"))
             self.__dict__["unique"] = firsts.select(*QUOTE_COLUMNS)
             self.__dict__["key_counts"] = firsts.groupBy("currency", F.year("rate_date").alias("_year")).agg(F.count(F.lit(1)).alias("_n"))
+        if name == "key_counts":
+            self.__dict__["kept_labels"] = F.broadcast(df.select("currency").distinct())
         return self
 
     @cached_property

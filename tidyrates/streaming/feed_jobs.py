@@ -65,8 +65,10 @@ class FeedStreams:
     """
 
     def __init__(self, spark: SparkSession, feed_path: str, sources: DataFrame, currencies: DataFrame,
-                 folder: str, delay_days: int = 10, files_per_batch: int | None = None, silent_hours: int = 168):
+                 folder: str, delay_days: int = 10, files_per_batch: int | None = None, silent_hours: int = 168,
+                 stages: QuoteStages | None = None):
         self.spark = spark
+        self.stages = stages
         self.feed_path = feed_path
         self.sources = sources
         self.currencies = currencies
@@ -95,16 +97,19 @@ class FeedStreams:
         With ``out_dir``, progress and tables are kept in its ``feed`` folder,
         which all feed jobs share; without it, each call starts anew.  The
         cleaned currencies are computed once and written, so the static side
-        of the stream join is a small table, not the cleaning plan.
+        of the stream join is a small table, not the cleaning plan.  ``stages`` of
+        the result are those of the folder's quotes; they go on from the same counts.
         """
         folder = f"{out_dir.rstrip('/')}/feed" if out_dir else run_dir(spark, job)
         # Outlier repair changes values but drops no row, so the prepared rows carry
         # exactly the cleaned currencies.
         known = BatchTable(spark, f"{folder}/known_currencies", T.StructType([T.StructField("currency", T.StringType())]))
+        stages = QuoteStages.from_folder(spark, data_dir, config)
         if known.newest() < 0:
-            known.append(QuoteStages.from_folder(spark, data_dir, config).currencies, 0)
+            stages.pin("key_counts", materialize(spark, stages.key_counts, run_dir(spark, "key_counts", folder)))
+            known.append(stages.currencies, 0)
         sources = read_table(spark, data_dir, "rate_sources").select("source_id")
-        return cls(spark, feed_glob(data_dir), sources, known.read(), folder)
+        return cls(spark, feed_glob(data_dir), sources, known.read(), folder, stages=stages)
 
     def _run(self, stream: DataFrame, batch_job, name: str, available_now: bool):
         """Start (or resume) a stream; with ``available_now`` it stops when caught up."""
@@ -402,7 +407,7 @@ def merge_feed_into_rates(spark: SparkSession, data_dir: str, config: CleaningCo
     since.  Returns the merged table.
     """
     streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "merge_feed_into_rates")
-    streams.write_base(QuoteStages.from_folder(spark, data_dir, config).cleaned)
+    streams.write_base(streams.stages.cleaned)
     streams.run_merge()
     return streams.merged()
 
@@ -429,7 +434,7 @@ def refresh_rate_table(spark: SparkSession, data_dir: str, config: CleaningConfi
     touched months per series, with the mean central rate before the feed.
     """
     streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "refresh_rate_table")
-    streams.write_base(QuoteStages.from_folder(spark, data_dir, config).cleaned)
+    streams.write_base(streams.stages.cleaned)
     streams.run_merge()
     streams.refresh(config)
     return streams.refreshed_months()
@@ -485,7 +490,7 @@ def append_new_quotes(spark: SparkSession, data_dir: str, config: CleaningConfig
     latest = streams.latest()
     target = MonthTable(spark, f"{(out_dir or streams.folder).rstrip('/')}/cleaned_quotes", _TARGET_SCHEMA)
     if target.newest() < 0:
-        target.write(QuoteStages.from_folder(spark, data_dir, config).cleaned, 0)
+        target.write(streams.stages.cleaned, 0)
     added = materialize(spark, feed.new_keys(target.read(streams.latest_months()), latest), f"{run_dir(spark, 'appended', out_dir)}/rows")
     rows = added.select(
         "source_id", "rate_date", "currency", F.lit(None).cast("bigint").alias("quote_id"),
@@ -557,7 +562,7 @@ def feed_restatements(spark: SparkSession, data_dir: str, config: CleaningConfig
     """Cleaned quotes that the streamed feed restates with different rates."""
     streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "feed_restatements")
     streams.run_latest()
-    return feed.restatements(QuoteStages.from_folder(spark, data_dir, config).cleaned, streams.latest())
+    return feed.restatements(streams.stages.cleaned, streams.latest())
 
 
 FEED_RESTATEMENTS_SQL = OUTLIER_SQL + _feed_ctes() + """
@@ -598,8 +603,7 @@ def feed_outlier_screen(spark: SparkSession, data_dir: str, config: CleaningConf
 
     streams = FeedStreams.for_folder(spark, data_dir, config, out_dir, "feed_outlier_screen")
     streams.run_latest()
-    prepared = QuoteStages.from_folder(spark, data_dir, config).prepared
-    fences = outliers.quartile_fences(prepared, RATE_COLUMNS, ("source_id", "currency", "rate_year"), config.fence_k)
+    fences = outliers.quartile_fences(streams.stages.prepared, RATE_COLUMNS, ("source_id", "currency", "rate_year"), config.fence_k)
     return feed.screen_against_fences(streams.latest(), fences)
 
 
