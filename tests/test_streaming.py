@@ -1,9 +1,13 @@
 """The feed streams give the batch results, whatever the micro-batches, and survive restarts."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import diff
+from tidyrates.config import CleaningConfig
 from tidyrates.operators import feed
 from tidyrates.plans.cleaning_jobs import CLEAN_RATES_SQL
 from tidyrates.plans.stages import QuoteStages
@@ -97,3 +101,16 @@ def test_feed_jobs_count_the_quotes_once(spark, small_dir):
     read = stages.kept_labels.inputFiles() + stages.kept_years.inputFiles()
     assert read and not [path for path in read if "rate_quotes" in path]
     assert diff(stages.cleaned, small_dir, CLEAN_RATES_SQL) is None
+
+
+def test_feed_repair_takes_neighbours_from_other_years(spark):
+    """The quotes next to the feed's year stand in for its missing neighbours, and are found without sorting the history."""
+    schema = "source_id long, rate_date date, currency string, quote_id long, rate_year int, rate_month string, buying_rate decimal(18,4), central_rate decimal(18,4), selling_rate decimal(18,4), origin string, received_at timestamp"
+    quote = lambda day, rates, origin="history": (1, day, "EURO", None, day.year, day.strftime("%B"), *map(Decimal, rates), origin, None)
+    year = [quote(dt.date(2024, 1, 1), (1, 50, 900), "feed_new")] + [quote(dt.date(2024, 1, day), (10, 10, 10)) for day in range(2, 12)]
+    others = [quote(dt.date(2022, 5, 2), (7, 7, 7)), quote(dt.date(2023, 5, 2), (20, 30, 40)), quote(dt.date(2025, 1, 1), (5, 5, 5))]
+    repaired = feed.repair_feed_rows(spark.createDataFrame(year, schema), spark.createDataFrame(others, schema), 2024, CleaningConfig())
+    rows = repaired.where("repaired").collect()
+    assert [(r.rate_date, r.buying_rate, r.central_rate, r.selling_rate) for r in rows] == [(dt.date(2024, 1, 1), 15, 20, 25)]
+    assert repaired.count() == len(year)
+    assert "SortAggregate" not in repaired._jdf.queryExecution().executedPlan().toString()

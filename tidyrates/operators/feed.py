@@ -246,10 +246,14 @@ def repair_feed_rows(merged: DataFrame, others: DataFrame, first_year: int, conf
     Returns the merged rows with ``repaired``, true where the rates were replaced.
     """
     early = F.year("rate_date") < first_year
-    quote = F.struct("rate_date", *[c for c in merged.columns if c not in (*SERIES, "rate_date")])
-    ends = others.groupBy(*SERIES).agg(F.max(F.when(early, quote)).alias("before"), F.min(F.when(~early, quote)).alias("after"))
-    ends = ends.select(*SERIES, F.inline(F.array_compact(F.array("before", "after"))))
-    rows = merged.withColumn("_merged", F.lit(True)).unionByName(ends.withColumn("_merged", F.lit(False)))
+    before, after = F.when(early, F.col("rate_date")), F.when(~early, F.col("rate_date"))
+    # One value at a time: for whole rows as values, Spark would sort all of ``others``.
+    ends = others.groupBy(*SERIES).agg(
+        F.struct(F.max(before).alias("rate_date"), *[F.max_by(c, before).alias(c) for c in RATE_COLUMNS]).alias("before"),
+        F.struct(F.min(after).alias("rate_date"), *[F.min_by(c, after).alias(c) for c in RATE_COLUMNS]).alias("after"),
+    )
+    ends = ends.select(*SERIES, F.inline(F.array("before", "after"))).where("rate_date is not null").withColumn("_merged", F.lit(False))
+    rows = merged.withColumn("_merged", F.lit(True)).unionByName(ends, allowMissingColumns=True)
     marked = outliers.mark_outliers(outliers.by_series(rows), config.outlier_columns, config.fence_k)
     marked = marked.withColumn("repaired", F.col("is_outlier") & (F.col("origin") != "history"))
     fallback = {c: config.fallback_for(c) for c in RATE_COLUMNS}
